@@ -1,23 +1,4 @@
-"""Column expressions that clean hand-typed ticket fields; all run JVM-side."""
+"""Column expressions and row-wise steps that clean hand-typed ticket fields.
 
-from kerbstone.functions.cleanse import (
-    COLOR_CODES,
-    address,
-    clock_parts,
-    color_code,
-    date_key,
-    expiry_date,
-    expiry_key,
-    expiry_rejected,
-    fine_by_zone,
-    partition_columns,
-    recode,
-    text_or_nan,
-    time_key,
-)
-
-__all__ = [
-    "COLOR_CODES", "address", "clock_parts", "color_code", "date_key", "expiry_date",
-    "expiry_key", "expiry_rejected", "fine_by_zone", "partition_columns", "recode",
-    "text_or_nan", "time_key",
-]
+Everything runs JVM-side as native Spark expressions; none needs a Python UDF.
+"""

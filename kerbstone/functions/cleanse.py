@@ -6,7 +6,7 @@ them into whole-stage code generation; none of them needs a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 14 vehicle colour codes and their descriptions, in the order the dimension lists them.
@@ -44,8 +44,11 @@ def color_code(c: Column | str) -> Column:
     return F.coalesce(expr.otherwise(F.lit(UNKNOWN_COLOR)), F.lit(UNKNOWN_COLOR))
 
 
-def clock_parts(c: Column | str) -> tuple[Column, Column]:
-    """Return ``(time_key, rejected)`` for clock text such as ``0736A`` or ``1745``.
+def with_clock(
+    df: DataFrame, source: str, key: str = "time_key", rejected: str | None = None,
+    absent_as_nan: bool = False,
+) -> DataFrame:
+    """Add the minute of day (0 to 1439) of clock text such as ``0736A`` or ``1745``.
 
     The last character decides the reading: ``P`` and ``A`` mark a 12-hour clock,
     a digit marks 24-hour text taken as is, and anything else (lower-case
@@ -53,58 +56,71 @@ def clock_parts(c: Column | str) -> tuple[Column, Column]:
     blanks, dots and letters other than capital A and P become ``0`` and the
     suffix is dropped. The hour is the first two characters and the minute the
     last two. Text whose hour or minute cannot be read, or lies out of range, is
-    rejected. NULL text gives NULL and is not rejected.
-    """
-    raw = _col(c)
-    last = F.right(raw, F.lit(1))
-    cleaned = F.regexp_replace(raw, r"[a-zB-OQ-Z\s.]", "0")
-    number = F.left(cleaned, F.length(cleaned) - 1).try_cast("int")
-    hhmm = (
-        F.when(last == "P", (number % 1200 + 1200).cast("string"))
-        .when(last == "A", F.lpad((number % 1200).cast("string"), 4, "0"))
-        .when(last.rlike("^[0-9]$"), raw)
-        .otherwise(F.lit("0000"))
-    )
-    hour_text = F.left(hhmm, F.lit(2))
-    minute_text = F.right(hhmm, F.lit(2))
-    readable = (
-        hour_text.rlike("^[0-9]{2}$")
-        & minute_text.rlike("^[0-9]{2}$")
-        & (hour_text.cast("int") <= 23)
-        & (minute_text.cast("int") <= 59)
-    )
-    ok = F.coalesce(readable, F.lit(False))
-    key = F.when(ok, hour_text.cast("int") * 60 + minute_text.cast("int"))
-    rejected = F.when(raw.isNull(), F.lit(False)).otherwise(~ok)
-    return key.cast("int"), rejected
-
-
-def time_key(c: Column | str) -> Column:
-    """Minute of day (0 to 1439) of clock text; NULL when unreadable."""
-    return clock_parts(c)[0]
-
-
-def _expiry_digits(c: Column | str) -> Column:
-    raw = _col(c)
-    step1 = F.replace(raw, F.lit("0E-8"), F.lit("88880088.0"))
-    step2 = F.left(step1, F.length(step1) - 2)
-    return F.replace(step2, F.lit("88880088"), F.lit("19000101"))
+    rejected: ``key`` is NULL and ``rejected`` (if named) true. NULL text gives a
+    NULL key and is not rejected, unless ``absent_as_nan`` reads it as 'NaN'.
 
-
-def expiry_key(c: Column | str) -> Column:
-    """Integer ``yyyyMMdd`` key of float-formatted expiry text such as ``20210228.0``.
-
-    ``0E-8`` and ``88880088.0`` mean "no date" and give 19000101. The last two
-    characters are dropped whatever they are, so text without ``.0`` loses its
-    day digits. The key is not checked against the calendar.
+    Each intermediate value is its own projection step, so it is computed once
+    per row inside the same generated code.
     """
-    return _expiry_digits(c).try_cast("int")
-
-
-def expiry_rejected(c: Column | str) -> Column:
-    """True for expiry text that does not read as an integer; NULL text is not rejected."""
-    raw = _col(c)
-    return raw.isNotNull() & expiry_key(raw).isNull()
+    raw = F.col(source)
+    if absent_as_nan:
+        raw = text_or_nan(raw)
+    steps = df.withColumns({"__clk_raw": raw}).withColumns({
+        "__clk_last": F.right(F.col("__clk_raw"), F.lit(1)),
+        "__clk_clean": F.regexp_replace(F.col("__clk_raw"), r"[a-zB-OQ-Z\s.]", "0"),
+    }).withColumns({
+        "__clk_n": F.left(F.col("__clk_clean"), F.length(F.col("__clk_clean")) - 1)
+        .try_cast("int"),
+    }).withColumns({
+        "__clk_hhmm": (
+            F.when(F.col("__clk_last") == "P", (F.col("__clk_n") % 1200 + 1200).cast("string"))
+            .when(F.col("__clk_last") == "A",
+                  F.lpad((F.col("__clk_n") % 1200).cast("string"), 4, "0"))
+            .when(F.col("__clk_last").rlike("^[0-9]$"), F.col("__clk_raw"))
+            .otherwise(F.lit("0000"))
+        ),
+    }).withColumns({
+        # Hour digits then minute digits; four digits exactly when both are two digits.
+        "__clk_hm": F.concat(F.left(F.col("__clk_hhmm"), F.lit(2)),
+                             F.right(F.col("__clk_hhmm"), F.lit(2))),
+    }).withColumns({
+        "__clk_v": F.when(F.col("__clk_hm").rlike("^[0-9]{4}$"), F.col("__clk_hm").cast("int")),
+    }).withColumns({
+        key: F.when(
+            ((F.col("__clk_v") / 100).cast("int") <= 23) & (F.col("__clk_v") % 100 <= 59),
+            ((F.col("__clk_v") / 100).cast("int") * 60 + F.col("__clk_v") % 100).cast("int"),
+        ),
+    })
+    if rejected:
+        steps = steps.withColumn(
+            rejected, F.col("__clk_raw").isNotNull() & F.col(key).isNull()
+        )
+    return steps.drop("__clk_raw", "__clk_last", "__clk_clean", "__clk_n", "__clk_hhmm",
+                      "__clk_hm", "__clk_v")
+
+
+def with_expiry(
+    df: DataFrame, source: str, key: str = "expiry_key", rejected: str | None = None,
+) -> DataFrame:
+    """Add the integer ``yyyyMMdd`` key of float-formatted expiry text such as ``20210228.0``.
+
+    In order: ``0E-8`` becomes ``88880088.0``; the last two characters are
+    dropped whatever they are (so text without ``.0`` loses its day digits);
+    ``88880088`` becomes ``19000101``; the rest is read as an integer. The key is
+    not checked against the calendar. Text that is no integer is rejected; NULL
+    text gives a NULL key and is not rejected.
+    """
+    out = df.withColumns({
+        "__exp_1": F.replace(F.col(source), F.lit("0E-8"), F.lit("88880088.0")),
+    }).withColumns({
+        key: F.replace(
+            F.left(F.col("__exp_1"), F.length(F.col("__exp_1")) - 2),
+            F.lit("88880088"), F.lit("19000101"),
+        ).try_cast("int"),
+    }).drop("__exp_1")
+    if rejected:
+        out = out.withColumn(rejected, F.col(source).isNotNull() & F.col(key).isNull())
+    return out
 
 
 def key_to_date(key: Column) -> Column:
@@ -113,10 +129,6 @@ def key_to_date(key: Column) -> Column:
     return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
-def expiry_date(c: Column | str) -> Column:
-    return key_to_date(expiry_key(c))
-
-
 def issue_timestamp(c: Column | str) -> Column:
     """Issue date text ``yyyy-MM-ddTHH:mm:ss.SSS`` as a timestamp without zone."""
     return _col(c).try_cast("timestamp_ntz")

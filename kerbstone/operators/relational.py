@@ -8,7 +8,7 @@ pick a broadcast at run time or split skewed partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,20 +66,28 @@ def lookup(
 
 
 def map_distinct(
-    df: DataFrame, inputs: Sequence[str], mapping: DataFrame, outputs: dict[str, object]
+    df: DataFrame,
+    inputs: Sequence[str],
+    mapping: DataFrame,
+    outputs: dict[str, object],
+    domain: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach values that depend only on ``inputs`` by computing them once per distinct input.
-
-    ``mapping`` is any DataFrame keyed by ``inputs`` (for example a large dimension).
-    Only the distinct input tuples present in ``df`` are matched against it, so the
-    large side is shuffled once against a small distinct set and the result is
-    joined back to ``df`` by broadcast when its size allows. Misses get the
-    defaults in ``outputs``. Inputs compare by plain equality (NULL matches nothing).
+    """Attach values that depend only on ``inputs`` by resolving each distinct input once.
+
+    ``mapping`` is any DataFrame keyed by ``inputs``, possibly large (a growing
+    dimension). The distinct input tuples of ``domain`` (default: ``df``) are
+    matched against it; that small result is checkpointed, its size checked, and
+    joined back to ``df`` by broadcast when the size allows, so the rows of
+    ``df`` are not shuffled. Misses get the defaults in ``outputs``. Inputs
+    compare by plain equality (NULL matches nothing).
     """
-    wanted = df.select(*inputs).where(
-        F.lit(True) if not inputs else F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in inputs))
-    ).distinct()
+    source = df if domain is None else domain
+    present = F.lit(True)
+    for c in inputs:
+        present = present & F.col(c).isNotNull()
+    wanted = source.select(*inputs).where(present).distinct()
     matched = wanted.join(mapping.select(*inputs, *outputs), list(inputs), "inner")
+    matched = matched.checkpoint(eager=True)
     joined = df.join(sized_broadcast(matched), list(inputs), "left")
     return joined.withColumns({
         k: F.coalesce(F.col(k), F.lit(v)) if v is not None else F.col(k)
@@ -87,6 +95,32 @@ def map_distinct(
     })
 
 
+def derive_per_distinct(
+    df: DataFrame,
+    sources: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame],
+    outputs: Sequence[str],
+) -> DataFrame:
+    """Add ``outputs`` computed by ``derive`` once per distinct value of ``sources``.
+
+    Costly parsing (regular expressions over hand-typed text) then runs once per
+    distinct text instead of once per row. The distinct values are a partial
+    aggregate before the shuffle; the derived mapping is checkpointed, its size
+    checked, and joined back (NULL-safe, so NULL inputs map too), by broadcast
+    when small enough.
+    """
+    keys = df.select(*sources).distinct()
+    mapping = derive(keys).select(
+        *[F.col(c).alias(f"__src_{c}") for c in sources], *outputs
+    ).checkpoint(eager=True)
+    right = sized_broadcast(mapping)
+    cond = None
+    for c in sources:
+        e = df[c].eqNullSafe(right[f"__src_{c}"])
+        cond = e if cond is None else cond & e
+    return df.join(right, cond, "left").drop(*[f"__src_{c}" for c in sources])
+
+
 def new_rows(df: DataFrame, target: DataFrame, keys: Sequence[str] | str) -> DataFrame:
     """Rows of ``df`` whose key is absent from ``target``: the insert-only merge.
 
