@@ -10,9 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone import session
-from kerbstone.plans import reports, star
-from kerbstone.sources import tables, tickets as ticket_source
+from pyspark.sql import functions as F
+
+from kerbstone import schemas, session
+from kerbstone.functions import cleanse
+from kerbstone.operators import profiling, quality
+from kerbstone.operators import relational as rel
+from kerbstone.plans import corrections, fields, load, reports, runs, star, upsert
+from kerbstone.sources import landing, tables
+from kerbstone.sources import tickets as ticket_source
 
 
 def staged_tickets(spark: SparkSession, folder: str, name: str = "tickets") -> DataFrame:
@@ -93,3 +99,361 @@ def revenue_by_precinct_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_member_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unknown_member_share(built_star(spark, folder))
+
+
+# ---------------------------------------------------------------- one rule at a time
+
+def standardize_color(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.standardize_color(tables.read_tickets(spark, folder))
+
+
+def partition_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.partition_columns(tables.read_tickets(spark, folder))
+
+
+def issue_date_key(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.issue_date_key(tables.read_tickets(spark, folder))
+
+
+def normalize_clock(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.normalize_clock(tables.read_tickets(spark, folder))
+
+
+def normalize_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.normalize_expiry(tables.read_tickets(spark, folder))
+
+
+def recode_sentinels(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.recode_sentinels(tables.read_tickets(spark, folder))
+
+
+def compose_address(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.compose_address(tables.read_tickets(spark, folder))
+
+
+def fine_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.fine_by_zone(tables.read_tickets(spark, folder), tables.read_lookups(spark, folder))
+
+
+def lookup_with_default(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.lookup_with_default(tables.read_tickets(spark, folder),
+                                      tables.read_lookups(spark, folder))
+
+
+def lookup_precinct_roles(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.lookup_precinct_roles(tables.read_tickets(spark, folder),
+                                        tables.read_lookups(spark, folder))
+
+
+def map_distinct_times(spark: SparkSession, folder: str) -> DataFrame:
+    session.checkpoint_root(spark)
+    return fields.map_distinct_times(tables.read_tickets(spark, folder))
+
+
+def midnight_time_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.midnight_time_causes(tables.read_tickets(spark, folder))
+
+
+def color_text_review(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.color_text_review(tables.read_tickets(spark, folder))
+
+
+def conform_ticket_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return ticket_source.conform(tables.read_tickets(spark, folder))
+
+
+def body_style_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.body_style_domain(staged_tickets(spark, folder),
+                                    tables.read_lookups(spark, folder).vehicle_makes)
+
+
+def body_style_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.body_style_variants(staged_tickets(spark, folder),
+                                      tables.read_lookups(spark, folder).vehicle_makes)
+
+
+# ---------------------------------------------------------------- star tables
+
+def _star_table(name: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return built_star(spark, folder)[name]
+    job.__name__ = name
+    job.__doc__ = f"The {name} table one load of the folder's tickets and lookups writes."
+    return job
+
+
+dim_borough = _star_table("dim_borough")
+dim_date = _star_table("dim_date")
+dim_issuingagency = _star_table("dim_issuingagency")
+dim_precinct = _star_table("dim_precinct")
+dim_registrationstate = _star_table("dim_registrationstate")
+dim_time = _star_table("dim_time")
+dim_vehicle = _star_table("dim_vehicle")
+dim_violation = _star_table("dim_violation")
+fact_parkingviolation = _star_table("fact_parkingviolation")
+fact_rejects = _star_table("fact_rejects")
+
+
+def reject_reasons_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected tickets per reason, their distinct failing texts and share of all tickets."""
+    staged = staged_tickets(spark, folder)
+    rejects = star.fact_rejects(staged)
+    per = rejects.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_distinct(F.coalesce(F.col("value"), F.lit("\u0000null"))).alias("__d"),
+        F.max(F.col("value").isNull().cast("int")).alias("__has_null"),
+    )
+    total = staged.agg(F.count(F.lit(1)).alias("__total"))
+    return per.crossJoin(F.broadcast(total)).select(
+        "reason", F.col("tickets").cast("long"),
+        F.col("__d").cast("long").alias("distinct_values"),
+        (F.col("tickets") / F.col("__total")).cast("double").alias("share"),
+    )
+
+
+# ---------------------------------------------------------------- checks and profiles
+
+def lookup_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    return load.lookup_key_check(tables.read_lookups(spark, folder))
+
+
+def duplicate_summons_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_keys(tables.read_tickets(spark, folder), "summons_number")
+
+
+def audit_star(spark: SparkSession, folder: str) -> DataFrame:
+    return load.audit_star(built_star(spark, folder), staged_tickets(spark, folder))
+
+
+def orphan_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return load.orphan_foreign_keys(built_star(spark, folder))
+
+
+def profile_ticket_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile(tables.read_tickets(spark, folder))
+
+
+def candidate_key_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.candidate_keys(tables.read_tickets(spark, folder))
+
+
+def approx_profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_profile(tables.read_tickets(spark, folder))
+
+
+def approx_distinct_plates_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets and approximate distinct plates per issue month."""
+    parts = cleanse.partition_columns("issue_date")
+    return (
+        tables.read_tickets(spark, folder)
+        .select(parts["year_number"].alias("year_number"),
+                parts["month_number"].alias("month_number"), "plate_id")
+        .where(F.col("year_number").isNotNull())
+        .groupBy("year_number", "month_number")
+        .agg(F.count(F.lit(1)).alias("tickets"),
+             F.approx_count_distinct("plate_id", 0.02).alias("approx_plates"))
+    )
+
+
+def approx_fine_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile fine per borough."""
+    s = built_star(spark, folder)
+    fined = s["fact_parkingviolation"].where(F.col("fine_amount").isNotNull()).join(
+        F.broadcast(s["dim_borough"]), "borough_key"
+    )
+    q = F.percentile_approx("fine_amount", [0.5, 0.9, 0.99], 10000)
+    return fined.groupBy("borough_name").agg(
+        F.count("fine_amount").alias("fines"), q.alias("__q")
+    ).select("borough_name", F.col("fines").cast("long"),
+             F.col("__q")[0].cast("int").alias("p50"), F.col("__q")[1].cast("int").alias("p90"),
+             F.col("__q")[2].cast("int").alias("p99"))
+
+
+def approx_top_plates(spark: SparkSession, folder: str) -> DataFrame:
+    hits = profiling.heavy_hitters(tables.read_tickets(spark, folder), "plate_id", 0.001)
+    return hits.select("plate_id", F.col("n").cast("long").alias("approx_tickets"))
+
+
+# ---------------------------------------------------------------- cursors and ranges
+
+def next_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    out = None
+    for name in ("tickets", "late_tickets"):
+        df = tables.read_tickets(spark, folder, name).agg(
+            F.lit(name).alias("table_name"), F.max("summons_number").alias("cursor"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+PAGE_AFTER = 4012000000
+PAGE_SIZE = 500_000
+
+
+def page_after_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    """The next extraction page: the smallest numbers above the cursor, in key order."""
+    t = tables.read_tickets(spark, folder)
+    return t.where(F.col("summons_number") > PAGE_AFTER).orderBy("summons_number").limit(PAGE_SIZE)
+
+
+def read_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """All tickets above the cursor, read as parallel disjoint key ranges."""
+    t = tables.read_tickets(spark, folder)
+    bounds = landing.split_points(t, PAGE_AFTER, spark.sparkContext.defaultParallelism)
+    return landing.key_ranges(t, PAGE_AFTER, bounds)
+
+
+def since_high_water(spark: SparkSession, folder: str) -> DataFrame:
+    """Second-batch tickets above the highest number of the first batch."""
+    first = tables.read_tickets(spark, folder)
+    high = first.agg(F.max("summons_number")).first()[0]
+    late = tables.read_tickets(spark, folder, "late_tickets")
+    return late if high is None else late.where(F.col("summons_number") > F.lit(high))
+
+
+def new_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Second-batch rows whose number the first batch lacks (insert-only merge)."""
+    return rel.new_rows(tables.read_tickets(spark, folder, "late_tickets"),
+                        tables.read_tickets(spark, folder), "summons_number")
+
+
+def corrections_ignored_report(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.changed_columns(tables.read_tickets(spark, folder),
+                                       tables.read_tickets(spark, folder, "late_tickets"))
+
+
+# ---------------------------------------------------------------- keys across batches
+
+def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicle dimension after the second batch's body styles join the first's."""
+    session.checkpoint_root(spark)
+    lookups = tables.read_lookups(spark, folder)
+    first = star.dim_vehicle(lookups.vehicle_makes, staged_tickets(spark, folder))
+    first = first.checkpoint(eager=True)
+    late = staged_tickets(spark, folder, "late_tickets")
+    return first.unionByName(star.dim_vehicle_new(lookups.vehicle_makes, late, first))
+
+
+def fact_upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after merging the second batch as an upsert: latest accepted version wins."""
+    session.configure(spark)
+    work = session.work_dir(spark, "upsert")
+    lookups = tables.read_lookups(spark, folder)
+    wh = load.Warehouse(spark, f"{work}/star")
+    load.load_star(staged_tickets(spark, folder), lookups, wh)
+    return upsert.merge_batch(
+        wh, lookups, ordered_staged(spark, folder, "tickets", 0),
+        ordered_staged(spark, folder, "late_tickets", 1), f"{work}/star/fact_merged",
+    )
+
+
+def ordered_staged(spark: SparkSession, folder: str, name: str, batch: int) -> DataFrame:
+    """Staged tickets with their arrival order: batch, then position in the table's files."""
+    raw = tables.read_tickets(spark, folder, name).withColumns({
+        upsert.ORDER_BATCH: F.lit(batch),
+        upsert.ORDER_FILE: F.col("_metadata.file_path"),
+        upsert.ORDER_ROW: F.col("_metadata.row_index"),
+    })
+    return ticket_source.staged_view(raw, keep=upsert.ORDER_COLUMNS)
+
+
+# ---------------------------------------------------------------- landing, staging and loads
+
+def _run(spark: SparkSession, purpose: str) -> runs.Run:
+    session.configure(spark)
+    return runs.Run(spark, session.work_dir(spark, purpose))
+
+
+def extract_land_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every ticket page by page, then read the landing zone back."""
+    run = _run(spark, "extract")
+    run.land(tables.read_tickets(spark, folder))
+    return landing.read_landing(spark, run.landing)
+
+
+def resume_extract_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Land one page, stop, then restart from the landing's highest number to the end."""
+    run = _run(spark, "resume")
+    source = tables.read_tickets(spark, folder)
+    page = max(1, source.count() // 3)
+    run.land(source, page_size=page, stop_after_pages=1)
+    landing.resume_extract(spark, source, run.landing, page_size=page)
+    return landing.read_landing(spark, run.landing)
+
+
+def stage_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the tickets, then replace the staging table with the whole landing history."""
+    run = _run(spark, "stage")
+    run.land(tables.read_tickets(spark, folder))
+    run.stage_tickets()
+    return run.stage_tickets()
+
+
+def stage_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the lookups as CSV, stage them twice, and compare with the source tables."""
+    run = _run(spark, "lookups")
+    source = tables.read_lookups(spark, folder)
+    run.stage_lookups(source)
+    staged = run.stage_lookups(source).as_dict()
+    out = []
+    for name, table in schemas.LOOKUP_STAGING_TABLES.items():
+        cols = [f.name for f in schemas.LOOKUP_SCHEMAS[name].fields]
+        expected = source.as_dict()[name].select(
+            *[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in cols]
+        )
+        got = staged[name]
+        same = (expected.exceptAll(got).limit(1).count() == 0
+                and got.exceptAll(expected).limit(1).count() == 0)
+        out.append((table, got.count(), same))
+    return spark.createDataFrame(out, "table_name string, rows bigint, matches boolean")
+
+
+def load_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Land, stage and load the tickets and lookups into an empty star; return the audit."""
+    run = _run(spark, "load")
+    result, _, _ = runs.full_load(run, tables.read_tickets(spark, folder),
+                                  tables.read_lookups(spark, folder))
+    return result.audit
+
+
+def reload_star_unchanged(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.reload_unchanged(_run(spark, "reload"), tables.read_tickets(spark, folder),
+                                 tables.read_lookups(spark, folder))
+
+
+def incremental_load_second_batch(spark: SparkSession, folder: str) -> DataFrame:
+    sb = runs.second_batch(_run(spark, "second"), tables.read_tickets(spark, folder),
+                           tables.read_tickets(spark, folder, "late_tickets"),
+                           tables.read_lookups(spark, folder))
+    return sb.added
+
+
+def batch_counts_check(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.batch_counts(_run(spark, "batch"), tables.read_tickets(spark, folder),
+                             tables.read_tickets(spark, folder, "late_tickets"),
+                             tables.read_lookups(spark, folder))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.reconciliation(_run(spark, "reconcile"), tables.read_tickets(spark, folder),
+                               tables.read_lookups(spark, folder))
+
+
+def replay_batches_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.replay_in_order(_run(spark, "replay-a"), _run(spark, "replay-b"),
+                                tables.read_tickets(spark, folder),
+                                tables.read_tickets(spark, folder, "late_tickets"),
+                                tables.read_lookups(spark, folder))
+
+
+ONE_DAY = "2020-12-01"
+
+
+def load_one_day_partition(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.load_one_day(_run(spark, "day"), tables.read_tickets(spark, folder),
+                             tables.read_lookups(spark, folder), ONE_DAY)
+
+
+def fact_clustered_write(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.clustered_write(_run(spark, "clustered"), built_star(spark, folder))

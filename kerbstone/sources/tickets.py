@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,14 @@ from kerbstone import schemas
 from kerbstone.functions import cleanse
 
 
-def conform(records: DataFrame) -> DataFrame:
+def conform(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Conform received records to the 40 declared ticket fields, in order.
 
     The key becomes a ``bigint`` (a number given as text counts as that number);
     every other field is text. A field missing from the records is NULL, except
     that missing time, body style and make become the text ``'NaN'``, as an
     absent field did in the original extraction. Extra fields are dropped and
-    repeated records stay.
+    repeated records stay. Columns named in ``keep`` are carried along at the end.
     """
     present = set(records.columns)
     types = dict(records.dtypes)
@@ -35,7 +37,7 @@ def conform(records: DataFrame) -> DataFrame:
             if name in schemas.NAN_FILLED_FIELDS:
                 value = cleanse.text_or_nan(value)
         cols.append(value.alias(name))
-    return records.select(*cols)
+    return records.select(*cols, *keep)
 
 
 def enrich(conformed: DataFrame) -> DataFrame:
@@ -46,10 +48,10 @@ def enrich(conformed: DataFrame) -> DataFrame:
     })
 
 
-def staged_view(records: DataFrame) -> DataFrame:
+def staged_view(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The staging rows that landing then staging ``records`` produces, without the round trip.
 
     Used where a job reads tickets directly instead of a staged landing zone.
     """
-    landed = enrich(conform(records))
-    return landed.select(*[f.name for f in schemas.STAGED_SCHEMA.fields])
+    landed = enrich(conform(records, keep))
+    return landed.select(*[f.name for f in schemas.STAGED_SCHEMA.fields], *keep)
