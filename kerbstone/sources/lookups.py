@@ -9,8 +9,17 @@ from kerbstone.plans.star import Lookups
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a lookup as one CSV file with a header line and standard quoting."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """Write a lookup as one CSV file with a header line and standard quoting.
+
+    A lookup is a fixed-size table, so one file is written. Blanks are kept as typed.
+    """
+    (
+        df.coalesce(1).write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_csv_stage(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
@@ -19,6 +28,8 @@ def read_csv_stage(spark: SparkSession, path: str, name: str, header: bool = Tru
         spark.read.schema(schemas.LOOKUP_SCHEMAS[name])
         .option("header", header)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
