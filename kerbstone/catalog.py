@@ -457,3 +457,60 @@ def load_one_day_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_clustered_write(spark: SparkSession, folder: str) -> DataFrame:
     return runs.clustered_write(_run(spark, "clustered"), built_star(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements of what the jobs above return, over views named after the source tables.
+
+_ALL_FIELDS = ", ".join(schemas.TICKET_FIELDS)
+
+NEXT_CURSOR_SQL = """
+SELECT 'tickets' AS table_name, max(summons_number) AS cursor, count(*) AS rows FROM tickets
+UNION ALL
+SELECT 'late_tickets', max(summons_number), count(*) FROM late_tickets
+"""
+
+PAGE_AFTER_CURSOR_SQL = f"""
+SELECT {_ALL_FIELDS} FROM tickets WHERE summons_number > {PAGE_AFTER}
+ORDER BY summons_number LIMIT {PAGE_SIZE}
+"""
+
+READ_KEY_RANGES_SQL = f"""
+SELECT {_ALL_FIELDS} FROM tickets WHERE summons_number > {PAGE_AFTER}
+"""
+
+SINCE_HIGH_WATER_SQL = f"""
+SELECT {_ALL_FIELDS} FROM late_tickets
+WHERE summons_number > (SELECT max(summons_number) FROM tickets)
+"""
+
+NEW_ROWS_SQL = f"""
+SELECT {_ALL_FIELDS} FROM late_tickets l
+WHERE NOT EXISTS (SELECT 1 FROM tickets t WHERE t.summons_number = l.summons_number)
+"""
+
+LOOKUP_KEY_CHECK_SQL = """
+SELECT 'agencies' AS lookup, agency_code AS code, count(*) AS copies
+FROM agencies GROUP BY agency_code HAVING count(*) > 1
+UNION ALL
+SELECT 'precincts', precinct_code, count(*) FROM precincts GROUP BY precinct_code
+HAVING count(*) > 1
+UNION ALL
+SELECT 'violation_codes', violation_code, count(*) FROM violation_codes GROUP BY violation_code
+HAVING count(*) > 1
+UNION ALL
+SELECT 'registration_states', postal_code, count(*) FROM registration_states
+WHERE postal_code IS NOT NULL AND postal_code <> '' GROUP BY postal_code HAVING count(*) > 1
+"""
+
+DUPLICATE_SUMMONS_CHECK_SQL = f"""
+WITH versions AS (SELECT {_ALL_FIELDS}, count(*) AS n FROM tickets GROUP BY ALL)
+SELECT summons_number, CAST(sum(n) AS BIGINT) AS copies, count(*) AS versions,
+       count(*) > 1 AS conflicting
+FROM versions GROUP BY summons_number HAVING sum(n) > 1
+"""
+
+CONFORM_TICKET_SCHEMA_SQL = "SELECT " + ", ".join(
+    f"coalesce({c}, 'NaN') AS {c}" if c in schemas.NAN_FILLED_FIELDS else c
+    for c in schemas.TICKET_FIELDS
+) + " FROM tickets"

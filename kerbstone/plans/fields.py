@@ -166,3 +166,164 @@ def body_style_variants(staged: DataFrame, vehicles: DataFrame) -> DataFrame:
         "body_style", F.col("tickets").cast("long"),
         (F.col("__makes") * len(cleanse.COLOR_CODES)).cast("long").alias("dim_rows"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states what the job of the same name returns, over views named
+# after the source tables; tests compare the Spark job with it.
+
+COLOR_CASE_SQL = """CASE
+      WHEN regexp_matches(upper({c}), '^B[A-Z]*K') THEN 'BK'
+      WHEN regexp_matches(upper({c}), '^W[A-Z]*H') THEN 'WH'
+      WHEN regexp_matches(upper({c}), '^G[A-Z]*Y') THEN 'GY'
+      WHEN regexp_matches(upper({c}), '^B[A-Z]*L') THEN 'BL'
+      WHEN regexp_matches(upper({c}), '^B[A-Z]*R') THEN 'BR'
+      WHEN regexp_matches(upper({c}), '^G[A-Z]*L') THEN 'GL'
+      WHEN regexp_matches(upper({c}), '^M[A-Z]*R') THEN 'MR'
+      WHEN regexp_matches(upper({c}), '^O[A-Z]*R') THEN 'OR'
+      WHEN regexp_matches(upper({c}), '^P[A-Z]*K') THEN 'PK'
+      WHEN regexp_matches(upper({c}), '^P[A-Z]*R') THEN 'PR'
+      WHEN regexp_matches(upper({c}), '^R[A-Z]*D') THEN 'RD'
+      WHEN regexp_matches(upper({c}), '^T[A-Z]*N') THEN 'TN'
+      WHEN regexp_matches(upper({c}), '^Y[A-Z]*W') THEN 'YW'
+      ELSE 'OTH' END"""
+
+STANDARDIZE_COLOR_SQL = f"""
+SELECT summons_number, vehicle_color, {COLOR_CASE_SQL.format(c="vehicle_color")} AS color_code
+FROM tickets
+"""
+
+PARTITION_COLUMNS_SQL = """
+SELECT summons_number, issue_date,
+       CAST(year(TRY_CAST(issue_date AS TIMESTAMP)) AS INTEGER) AS year_number,
+       CAST(month(TRY_CAST(issue_date AS TIMESTAMP)) AS INTEGER) AS month_number
+FROM tickets
+"""
+
+ISSUE_DATE_KEY_SQL = """
+SELECT summons_number,
+       CAST(strftime(TRY_CAST(issue_date AS TIMESTAMP), '%Y%m%d') AS INTEGER) AS issue_date_key
+FROM tickets
+"""
+
+RECODE_SENTINELS_SQL = """
+SELECT summons_number,
+       replace(registration_state, '99', 'UK') AS registration_state_key,
+       replace(plate_type, '999', 'UNK') AS plate_type,
+       replace(coalesce(vehicle_make, 'NaN'), 'NaN', '') AS vehicle_make
+FROM tickets
+"""
+
+COMPOSE_ADDRESS_SQL = """
+SELECT summons_number,
+       coalesce(nullif(house_number, 'NaN') || ' ', '') || nullif(street_name, 'NaN')
+         AS violation_address
+FROM tickets
+"""
+
+FINE_BY_ZONE_SQL = """
+SELECT t.summons_number,
+       CASE WHEN p.flag_below_96th = '1' THEN CAST(v.fine_amount_96th_st_below AS INTEGER)
+            ELSE coalesce(CAST(v.fine_amount_other AS INTEGER), 0) END AS fine_amount
+FROM tickets t
+LEFT JOIN violation_codes v ON t.violation_code = v.violation_code
+LEFT JOIN precincts p ON t.violation_precinct = p.precinct_code
+"""
+
+LOOKUP_WITH_DEFAULT_SQL = """
+SELECT t.summons_number, t.violation_code,
+       coalesce(CAST(v.violation_code AS INTEGER), 0) AS violation_key,
+       v.violation_description
+FROM tickets t LEFT JOIN violation_codes v ON t.violation_code = v.violation_code
+"""
+
+DIM_BOROUGH_SQL = """
+WITH firsts AS (
+  SELECT borough, min(CAST(precinct_code AS INTEGER)) AS first_precinct
+  FROM precincts GROUP BY borough
+)
+SELECT CAST(rank() OVER (ORDER BY first_precinct) AS INTEGER) AS borough_key,
+       borough AS borough_name FROM firsts
+UNION
+SELECT 0, 'Unknown'
+"""
+
+LOOKUP_PRECINCT_ROLES_SQL = f"""
+WITH dim_borough AS ({DIM_BOROUGH_SQL})
+SELECT t.summons_number,
+       coalesce(CAST(vp.precinct_code AS INTEGER), 0) AS violation_precinct_key,
+       coalesce(CAST(ip.precinct_code AS INTEGER), 0) AS issuer_precinct_key,
+       coalesce(b.borough_key, 0) AS borough_key
+FROM tickets t
+LEFT JOIN precincts vp ON t.violation_precinct = vp.precinct_code
+LEFT JOIN precincts ip ON t.issuer_precinct = ip.precinct_code
+LEFT JOIN dim_borough b ON vp.borough = b.borough_name
+"""
+
+CLOCK_CTE_SQL = """
+clock_raw AS (
+  SELECT DISTINCT {src} AS violation_time FROM tickets
+),
+clock_n AS (
+  SELECT violation_time, right(violation_time, 1) AS last,
+         TRY_CAST(left(regexp_replace(violation_time, '[a-zB-OQ-Z\\s.]', '0', 'g'),
+                       length(violation_time) - 1) AS INTEGER) AS n
+  FROM clock_raw
+),
+clock_hhmm AS (
+  SELECT violation_time,
+         CASE WHEN last = 'P' THEN CAST(n % 1200 + 1200 AS VARCHAR)
+              WHEN last = 'A' THEN lpad(CAST(n % 1200 AS VARCHAR), 4, '0')
+              WHEN regexp_matches(last, '^[0-9]$') THEN violation_time
+              ELSE '0000' END AS hhmm
+  FROM clock_n
+),
+clock AS (
+  SELECT violation_time,
+         CASE WHEN regexp_matches(left(hhmm, 2) || right(hhmm, 2), '^[0-9]{{4}}$')
+               AND TRY_CAST(left(hhmm, 2) AS INTEGER) <= 23
+               AND TRY_CAST(right(hhmm, 2) AS INTEGER) <= 59
+              THEN TRY_CAST(left(hhmm, 2) AS INTEGER) * 60 + TRY_CAST(right(hhmm, 2) AS INTEGER)
+         END AS time_key
+  FROM clock_hhmm
+)"""
+
+NORMALIZE_CLOCK_SQL = f"""
+WITH {CLOCK_CTE_SQL.format(src="coalesce(violation_time, 'NaN')")}
+SELECT violation_time, CAST(time_key AS INTEGER) AS time_key,
+       (time_key IS NULL) AS rejected
+FROM clock
+"""
+
+MAP_DISTINCT_TIMES_SQL = f"""
+WITH {CLOCK_CTE_SQL.format(src="violation_time")}
+SELECT t.summons_number, t.violation_time, CAST(c.time_key AS INTEGER) AS time_key
+FROM tickets t JOIN clock c ON t.violation_time = c.violation_time
+WHERE c.time_key IS NOT NULL
+"""
+
+EXPIRY_KEY_SQL = """TRY_CAST(replace(
+    left(replace({c}, '0E-8', '88880088.0'), length(replace({c}, '0E-8', '88880088.0')) - 2),
+    '88880088', '19000101') AS INTEGER)"""
+
+NORMALIZE_EXPIRY_SQL = f"""
+WITH keyed AS (
+  SELECT vehicle_expiration_date,
+         {EXPIRY_KEY_SQL.format(c="vehicle_expiration_date")} AS expiry_key
+  FROM (SELECT DISTINCT vehicle_expiration_date FROM tickets)
+)
+SELECT vehicle_expiration_date, expiry_key,
+       CASE WHEN regexp_matches(CAST(expiry_key AS VARCHAR), '^[0-9]{{8}}$')
+            THEN CAST(TRY_STRPTIME(CAST(expiry_key AS VARCHAR), '%Y%m%d') AS DATE) END
+         AS calendar_date,
+       (vehicle_expiration_date IS NOT NULL AND expiry_key IS NULL) AS rejected
+FROM keyed
+"""
+
+COLOR_TEXT_REVIEW_SQL = f"""
+WITH per AS (SELECT vehicle_color, count(*) AS tickets FROM tickets GROUP BY vehicle_color)
+SELECT vehicle_color, {COLOR_CASE_SQL.format(c="vehicle_color")} AS color_code,
+       CAST(tickets AS BIGINT) AS tickets,
+       CAST(tickets AS DOUBLE) / (SELECT count(*) FROM tickets) AS share
+FROM per
+"""

@@ -315,3 +315,45 @@ def unknown_member_share(star: Star) -> DataFrame:
         F.when(F.col("__total") > 0, F.col("rows") / F.col("__total")).cast("double")
         .alias("share"),
     )
+
+
+def revenue_by_borough_sql() -> str:
+    """Reference SQL (DuckDB) of ``revenue_by_borough`` over the source tables."""
+    from kerbstone.plans.star import fact_sql
+
+    return fact_sql() + """,
+per AS (
+  SELECT b.borough_name, count(*) AS tickets, coalesce(sum(f.fine_amount), 0) AS total_fines
+  FROM fact f JOIN dim_borough b ON f.borough_key = b.borough_key
+  GROUP BY b.borough_name
+)
+SELECT borough_name, CAST(tickets AS BIGINT) AS tickets, CAST(total_fines AS BIGINT) AS total_fines,
+       CAST(total_fines AS DOUBLE) / (SELECT sum(total_fines) FROM per) AS share
+FROM per
+"""
+
+
+def tickets_by_hour_sql() -> str:
+    """Reference SQL (DuckDB) of ``tickets_by_hour``."""
+    from kerbstone.plans.star import fact_sql
+
+    return fact_sql() + """
+SELECT CAST(time_key // 60 AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS tickets
+FROM fact GROUP BY 1
+"""
+
+
+def agency_revenue_share_sql() -> str:
+    """Reference SQL (DuckDB) of ``agency_revenue_share``."""
+    from kerbstone.plans.star import fact_sql
+
+    return fact_sql() + """,
+per AS (
+  SELECT issuing_agency_key, count(*) AS tickets, coalesce(sum(fine_amount), 0) AS total_fines
+  FROM fact GROUP BY issuing_agency_key
+)
+SELECT p.issuing_agency_key, a.agency_name, CAST(p.tickets AS BIGINT) AS tickets,
+       CAST(p.total_fines AS BIGINT) AS total_fines,
+       CAST(p.total_fines AS DOUBLE) / (SELECT sum(total_fines) FROM per) AS share
+FROM per p LEFT JOIN agencies a ON p.issuing_agency_key = a.agency_code
+"""
