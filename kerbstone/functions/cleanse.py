@@ -73,7 +73,8 @@ def with_clock(
         .try_cast("int"),
     }).withColumns({
         "__clk_hhmm": (
-            F.when(F.col("__clk_last") == "P", (F.col("__clk_n") % 1200 + 1200).cast("string"))
+            F.when(F.col("__clk_raw").isNull(), F.lit(None).cast("string"))
+            .when(F.col("__clk_last") == "P", (F.col("__clk_n") % 1200 + 1200).cast("string"))
             .when(F.col("__clk_last") == "A",
                   F.lpad((F.col("__clk_n") % 1200).cast("string"), 4, "0"))
             .when(F.col("__clk_last").rlike("^[0-9]$"), F.col("__clk_raw"))
