@@ -156,13 +156,15 @@ def load_star(staged: DataFrame, lookups: Lookups, warehouse: Warehouse) -> Load
     warehouse.write("dim_date", new_dates, "append")
 
     before = warehouse.read("fact_parkingviolation").count()
+    reasoned = star.with_reject_reason(staged)
     rows = star.fact_rows(staged, lookups.precincts, lookups.violation_codes,
-                          warehouse.read("dim_borough"), warehouse.read("dim_vehicle"))
+                          warehouse.read("dim_borough"), warehouse.read("dim_vehicle"),
+                          reasoned=reasoned)
     fresh = star.fact_new(rows, warehouse.read("fact_parkingviolation"))
     warehouse.write("fact_parkingviolation", fresh, "append")
     after = warehouse.read("fact_parkingviolation").count()
 
-    warehouse.write("fact_rejects", star.fact_rejects(staged), "overwrite")
+    warehouse.write("fact_rejects", star.fact_rejects(staged, reasoned), "overwrite")
 
     audit = audit_star(warehouse.star(), staged).checkpoint(eager=True)
     return LoadResult(audit=audit, staged_rows=staged.count(), loaded_rows=after - before,
