@@ -59,45 +59,40 @@ def with_clock(
     rejected: ``key`` is NULL and ``rejected`` (if named) true. NULL text gives a
     NULL key and is not rejected, unless ``absent_as_nan`` reads it as 'NaN'.
 
-    Each intermediate value is its own projection step, so it is computed once
-    per row inside the same generated code.
+    Each intermediate value is its own projection step, and each refers to the
+    previous one only a few times, so the expression stays small even where the
+    optimizer inlines the steps into a filter.
     """
     raw = F.col(source)
     if absent_as_nan:
         raw = text_or_nan(raw)
-    steps = df.withColumns({"__clk_raw": raw}).withColumns({
-        "__clk_last": F.right(F.col("__clk_raw"), F.lit(1)),
-        "__clk_clean": F.regexp_replace(F.col("__clk_raw"), r"[a-zB-OQ-Z\s.]", "0"),
-    }).withColumns({
-        "__clk_n": F.left(F.col("__clk_clean"), F.length(F.col("__clk_clean")) - 1)
-        .try_cast("int"),
-    }).withColumns({
-        "__clk_hhmm": (
-            F.when(F.col("__clk_raw").isNull(), F.lit(None).cast("string"))
-            .when(F.col("__clk_last") == "P", (F.col("__clk_n") % 1200 + 1200).cast("string"))
-            .when(F.col("__clk_last") == "A",
-                  F.lpad((F.col("__clk_n") % 1200).cast("string"), 4, "0"))
-            .when(F.col("__clk_last").rlike("^[0-9]$"), F.col("__clk_raw"))
-            .otherwise(F.lit("0000"))
-        ),
-    }).withColumns({
-        # Hour digits then minute digits; four digits exactly when both are two digits.
-        "__clk_hm": F.concat(F.left(F.col("__clk_hhmm"), F.lit(2)),
-                             F.right(F.col("__clk_hhmm"), F.lit(2))),
-    }).withColumns({
-        "__clk_v": F.when(F.col("__clk_hm").rlike("^[0-9]{4}$"), F.col("__clk_hm").cast("int")),
-    }).withColumns({
-        key: F.when(
-            ((F.col("__clk_v") / 100).cast("int") <= 23) & (F.col("__clk_v") % 100 <= 59),
-            ((F.col("__clk_v") / 100).cast("int") * 60 + F.col("__clk_v") % 100).cast("int"),
-        ),
-    })
+    raw_col = F.col("__clk_raw")
+    last = F.right(raw_col, F.lit(1))
+    # The number before the suffix, with blanks, dots and stray letters read as 0.
+    number = F.regexp_replace(
+        F.left(raw_col, F.length(raw_col) - 1), r"[a-zB-OQ-Z\s.]", "0"
+    ).try_cast("int")
+    hhmm = (
+        F.when(raw_col.isNull(), F.lit(None).cast("string"))
+        .when(last == "P", (number % 1200 + 1200).cast("string"))
+        .when(last == "A", F.lpad((number % 1200).cast("string"), 4, "0"))
+        .when(last.rlike("^[0-9]$"), raw_col)
+        .otherwise(F.lit("0000"))
+    )
+    # Hour digits then minute digits; valid only as 00-23 followed by 00-59.
+    hm = F.concat(F.left(F.col("__clk_hhmm"), F.lit(2)), F.right(F.col("__clk_hhmm"), F.lit(2)))
+    valid = F.col("__clk_hm").rlike("^([01][0-9]|2[0-3])[0-5][0-9]$")
+    minutes = (F.substring(F.col("__clk_hm"), 1, 2).cast("int") * 60
+               + F.substring(F.col("__clk_hm"), 3, 2).cast("int"))
+    steps = (
+        df.withColumn("__clk_raw", raw)
+        .withColumn("__clk_hhmm", hhmm)
+        .withColumn("__clk_hm", hm)
+        .withColumn(key, F.when(valid, minutes).cast("int"))
+    )
     if rejected:
-        steps = steps.withColumn(
-            rejected, F.col("__clk_raw").isNotNull() & F.col(key).isNull()
-        )
-    return steps.drop("__clk_raw", "__clk_last", "__clk_clean", "__clk_n", "__clk_hhmm",
-                      "__clk_hm", "__clk_v")
+        steps = steps.withColumn(rejected, raw_col.isNotNull() & F.col(key).isNull())
+    return steps.drop("__clk_raw", "__clk_hhmm", "__clk_hm")
 
 
 def with_expiry(

@@ -123,7 +123,7 @@ def midnight_time_causes(tickets: DataFrame) -> DataFrame:
     texts = tickets.groupBy(cleanse.text_or_nan("violation_time").alias("violation_time")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    keyed = cleanse.with_clock(texts, "violation_time", "time_key")
+    keyed = cleanse.with_clock(texts, "violation_time", "time_key").checkpoint(eager=True)
     last = F.right(F.col("violation_time"), F.lit(1))
     fallback = ~(last.rlike("^[0-9AP]$"))
     return keyed.where(F.col("time_key") == 0).groupBy(
