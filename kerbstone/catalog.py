@@ -514,3 +514,30 @@ CONFORM_TICKET_SCHEMA_SQL = "SELECT " + ", ".join(
     f"coalesce({c}, 'NaN') AS {c}" if c in schemas.NAN_FILLED_FIELDS else c
     for c in schemas.TICKET_FIELDS
 ) + " FROM tickets"
+
+_AS_TEXT = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in schemas.TICKET_FIELDS)
+_CELLS = f"""
+cells AS (
+  UNPIVOT (SELECT {_AS_TEXT} FROM tickets) ON COLUMNS(*) INTO NAME column_name VALUE value
+),
+counted AS (SELECT column_name, value, count(*) AS n FROM cells GROUP BY ALL),
+rows_ AS (SELECT count(*) AS total FROM tickets)"""
+
+PROFILE_TICKET_COLUMNS_SQL = f"""
+WITH {_CELLS}
+SELECT column_name,
+       CAST(sum(n) AS BIGINT) AS non_null,
+       CAST((SELECT total FROM rows_) - sum(n) AS BIGINT) AS nulls,
+       CAST(coalesce(sum(n) FILTER (WHERE value = 'NaN'), 0) AS BIGINT) AS nan_text,
+       CAST(coalesce(sum(n) FILTER (WHERE value = ''), 0) AS BIGINT) AS empty_text,
+       CAST(count(*) AS BIGINT) AS distinct_values
+FROM counted GROUP BY column_name
+"""
+
+CANDIDATE_KEY_COLUMNS_SQL = f"""
+WITH {_CELLS}
+SELECT column_name, CAST(count(*) AS BIGINT) AS distinct_values,
+       count(*) / (SELECT total FROM rows_) AS distinct_ratio,
+       (sum(n) = (SELECT total FROM rows_) AND max(n) <= 1) AS is_candidate_key
+FROM counted GROUP BY column_name
+"""

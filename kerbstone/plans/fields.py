@@ -327,3 +327,31 @@ SELECT vehicle_color, {COLOR_CASE_SQL.format(c="vehicle_color")} AS color_code,
        CAST(tickets AS DOUBLE) / (SELECT count(*) FROM tickets) AS share
 FROM per
 """
+
+MIDNIGHT_TIME_CAUSES_SQL = f"""
+WITH {CLOCK_CTE_SQL.format(src="coalesce(violation_time, 'NaN')")}
+SELECT CASE WHEN regexp_matches(right(c.violation_time, 1), '^[0-9AP]$') THEN 'midnight'
+            ELSE 'fallback' END AS cause,
+       CAST(count(*) AS BIGINT) AS tickets
+FROM tickets t JOIN clock c ON coalesce(t.violation_time, 'NaN') = c.violation_time
+WHERE c.time_key = 0 GROUP BY 1
+"""
+
+BODY_STYLE_DOMAIN_SQL = """
+WITH t AS (SELECT DISTINCT coalesce(vehicle_body_type, 'NaN') AS body_style FROM tickets),
+     v AS (SELECT DISTINCT body_type AS body_style FROM vehicle_makes WHERE body_type IS NOT NULL)
+SELECT body_style,
+       body_style IN (SELECT body_style FROM t) AS in_tickets,
+       body_style IN (SELECT body_style FROM v) AS in_lookup
+FROM (SELECT body_style FROM t UNION SELECT body_style FROM v)
+"""
+
+BODY_STYLE_VARIANTS_SQL = """
+SELECT coalesce(vehicle_body_type, 'NaN') AS body_style, CAST(count(*) AS BIGINT) AS tickets,
+       CAST((SELECT count(DISTINCT coalesce(make, '')) FROM vehicle_makes
+             WHERE record_type = 'VEH') * 14 AS BIGINT) AS dim_rows
+FROM tickets
+WHERE coalesce(vehicle_body_type, 'NaN') NOT IN
+      (SELECT body_type FROM vehicle_makes WHERE body_type IS NOT NULL)
+GROUP BY 1
+"""

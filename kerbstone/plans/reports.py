@@ -481,3 +481,108 @@ SELECT plate_id, registration_state_key, CAST(tickets AS BIGINT) AS tickets,
        CAST(total_fines AS BIGINT) AS total_fines, CAST(plate_rank AS INTEGER) AS plate_rank
 FROM ranked WHERE plate_rank <= 100
 """)
+
+
+def tickets_by_weekday_hour_sql() -> str:
+    """Reference SQL (DuckDB) of ``tickets_by_weekday_hour``."""
+    return _over_fact("""
+SELECT dayname(CAST(strptime(CAST(issue_date_key AS VARCHAR), '%Y%m%d') AS DATE))
+         AS day_of_the_week,
+       CAST(time_key // 60 AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS tickets
+FROM fact GROUP BY 1, 2
+""")
+
+
+def daily_revenue_rolling_sql() -> str:
+    """Reference SQL (DuckDB) of ``daily_revenue_rolling``."""
+    return _over_fact("""
+, daily AS (
+  SELECT CAST(strptime(CAST(issue_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS calendar_date,
+         count(*) AS tickets, coalesce(sum(fine_amount), 0) AS fines
+  FROM fact GROUP BY 1
+), rolled AS (
+  SELECT calendar_date, tickets, fines,
+         sum(fines) OVER (ORDER BY calendar_date
+                          RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS fines_7d
+  FROM daily
+)
+SELECT calendar_date, CAST(tickets AS BIGINT) AS tickets, CAST(fines AS BIGINT) AS fines,
+       CAST(fines_7d AS BIGINT) AS fines_7d
+FROM rolled WHERE calendar_date BETWEEN DATE '2020-07-01' AND DATE '2021-06-30'
+""")
+
+
+def expired_registration_tickets_sql() -> str:
+    """Reference SQL (DuckDB) of ``expired_registration_tickets``."""
+    return _over_fact("""
+, dated AS (
+  SELECT f.borough_key,
+         CASE WHEN regexp_matches(CAST(vehicle_expiration_date_key AS VARCHAR), '^[0-9]{8}$')
+              THEN CAST(TRY_STRPTIME(CAST(vehicle_expiration_date_key AS VARCHAR), '%Y%m%d')
+                        AS DATE) END AS exp_date,
+         vehicle_expiration_date_key,
+         CAST(strptime(CAST(issue_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS iss_date
+  FROM fact f
+)
+SELECT b.borough_name, CAST(count(*) AS BIGINT) AS tickets,
+       CAST(count(*) FILTER (WHERE exp_date IS NOT NULL AND vehicle_expiration_date_key <> 19000101
+                             AND exp_date < iss_date) AS BIGINT) AS expired,
+       count(*) FILTER (WHERE exp_date IS NOT NULL AND vehicle_expiration_date_key <> 19000101
+                        AND exp_date < iss_date) / count(*) AS share
+FROM dated d JOIN dim_borough b ON d.borough_key = b.borough_key GROUP BY 1
+""")
+
+
+def unknown_member_share_sql() -> str:
+    """Reference SQL (DuckDB) of ``unknown_member_share``."""
+    parts = [
+        f"SELECT '{c}' AS fk_column, '{v}' AS unknown_value, "
+        f"CAST(count(*) FILTER (WHERE CAST({c} AS VARCHAR) = '{v}') AS BIGINT) AS rows, "
+        f"count(*) FILTER (WHERE CAST({c} AS VARCHAR) = '{v}') / count(*) AS share FROM fact"
+        for c, v in UNKNOWN_MEMBERS
+    ]
+    return _over_fact("\n" + "\nUNION ALL\n".join(parts) + "\n")
+
+
+def tickets_by_vehicle_color_sql() -> str:
+    """Reference SQL (DuckDB) of ``tickets_by_vehicle_color``."""
+    return _over_fact("""
+, per AS (
+  SELECT v.color_code, v.color_description, count(*) AS tickets
+  FROM fact f JOIN dim_vehicle v ON f.vehicle_key = v.vehicle_key GROUP BY 1, 2
+)
+SELECT color_code, color_description, CAST(tickets AS BIGINT) AS tickets,
+       tickets / (SELECT sum(tickets) FROM per) AS share
+FROM per
+""")
+
+
+def tickets_by_vehicle_make_sql() -> str:
+    """Reference SQL (DuckDB) of ``tickets_by_vehicle_make``."""
+    return _over_fact("""
+, per AS (
+  SELECT v.make, count(*) AS tickets
+  FROM fact f JOIN dim_vehicle v ON f.vehicle_key = v.vehicle_key GROUP BY 1
+)
+SELECT make, CAST(tickets AS BIGINT) AS tickets, tickets / (SELECT sum(tickets) FROM per) AS share
+FROM per
+""")
+
+
+def reject_reasons_summary_sql() -> str:
+    """Reference SQL (DuckDB) of ``reject_reasons_summary``."""
+    from kerbstone.plans.star import fact_sql
+
+    return fact_sql() + """
+, rejects AS (
+  SELECT reason,
+         CASE reason WHEN 'violation_time' THEN violation_time
+                     WHEN 'vehicle_expiration_date' THEN vehicle_expiration_date
+                     WHEN 'vehicle_year' THEN vehicle_year END AS value
+  FROM reasoned WHERE reason IS NOT NULL
+)
+SELECT reason, CAST(count(*) AS BIGINT) AS tickets,
+       CAST(count(DISTINCT coalesce(value, chr(0) || 'null')) AS BIGINT) AS distinct_values,
+       count(*) / (SELECT count(*) FROM tickets) AS share
+FROM rejects GROUP BY reason
+"""
