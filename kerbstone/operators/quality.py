@@ -97,10 +97,16 @@ def duplicate_codes(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys on more than one row, with copies and distinct row contents (NULLs equal).
 
-    Two aggregations: rows are first grouped by their whole content, then by key,
-    so no group of copies is ever gathered into one place.
+    Keys on one row are dropped first by counting keys alone (a narrow shuffle
+    of one column). Only rows of repeated keys are then grouped by their whole
+    content, and those groups by key, so no group of copies is ever gathered
+    into one place.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("__c")).where(F.col("__c") > 1).select(key)
+    )
+    candidates = df.join(repeated, key, "left_semi")
+    versions = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     return (
         versions.groupBy(key)
         .agg(F.sum("__n").alias("copies"), F.count(F.lit(1)).alias("versions"))

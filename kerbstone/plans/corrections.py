@@ -34,7 +34,9 @@ def changed_columns(first: DataFrame, late: DataFrame) -> DataFrame:
         *fields, F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.row_index").alias("__row"),
     )
-    earlier = first.select(*fields)
+    # Only earlier rows of numbers that the late batch carries can matter.
+    late_numbers = late_rows.select(KEY).distinct()
+    earlier = first.select(*fields).join(late_numbers, KEY, "left_semi")
     known = earlier.select(KEY).distinct()
     candidates = late_rows.join(known, KEY, "left_semi")
     versions = earlier.distinct()
@@ -65,3 +67,46 @@ def changed_columns(first: DataFrame, late: DataFrame) -> DataFrame:
         F.coalesce(F.transform("__cols", lambda x: x["name"]),
                    F.array().cast("array<string>")).alias("changed_columns"),
     )
+
+
+def _corrections_sql() -> str:
+    fields = schemas.TICKET_FIELDS
+    values = fields[1:]
+    as_text = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in values)
+    same_row = " AND ".join(f"t.{c} IS NOT DISTINCT FROM l.{c}" for c in values)
+    positions = ", ".join(f"('{c}', {i})" for i, c in enumerate(values))
+    return f"""
+WITH late AS (SELECT *, row_number() OVER () AS lid FROM late_tickets),
+changed AS (
+  SELECT l.* FROM late l
+  WHERE l.summons_number IN (SELECT summons_number FROM tickets)
+    AND NOT EXISTS (SELECT 1 FROM tickets t
+                    WHERE t.summons_number = l.summons_number AND {same_row})
+),
+positions(name, pos) AS (VALUES {positions}),
+changed_text AS (SELECT lid, summons_number, {as_text} FROM changed),
+known_text AS (
+  SELECT summons_number, {as_text} FROM tickets
+  WHERE summons_number IN (SELECT summons_number FROM changed)
+),
+late_cells AS (
+  SELECT * FROM changed_text UNPIVOT INCLUDE NULLS (value FOR name IN ({", ".join(values)}))
+),
+known_cells AS (
+  SELECT DISTINCT * FROM known_text
+  UNPIVOT INCLUDE NULLS (value FOR name IN ({", ".join(values)}))
+),
+unmatched AS (
+  SELECT c.lid, c.name, p.pos FROM late_cells c JOIN positions p ON c.name = p.name
+  WHERE NOT EXISTS (SELECT 1 FROM known_cells k
+                    WHERE k.summons_number = c.summons_number AND k.name = c.name
+                      AND k.value IS NOT DISTINCT FROM c.value)
+)
+SELECT ch.summons_number,
+       coalesce((SELECT list(u.name ORDER BY u.pos) FROM unmatched u WHERE u.lid = ch.lid),
+                []::VARCHAR[]) AS changed_columns
+FROM changed ch
+"""
+
+
+CORRECTIONS_IGNORED_REPORT_SQL = _corrections_sql()
