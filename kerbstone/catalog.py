@@ -541,3 +541,33 @@ SELECT column_name, CAST(count(*) AS BIGINT) AS distinct_values,
        (sum(n) = (SELECT total FROM rows_) AND max(n) <= 1) AS is_candidate_key
 FROM counted GROUP BY column_name
 """
+
+LOAD_ONE_DAY_PARTITION_SQL = star.fact_sql(
+    tickets=f"SELECT * FROM tickets WHERE CAST(TRY_CAST(issue_date AS TIMESTAMP) AS DATE) = "
+            f"DATE '{ONE_DAY}'"
+) + "\nSELECT * FROM fact\n"
+
+
+def _assign_surrogate_keys_sql() -> str:
+    first = star.dim_vehicle_sql_cte()
+    colors = ", ".join(f"('{c}', '{d}')" for c, d in cleanse.COLOR_CODES)
+    return f"""
+WITH {first.strip()},
+late_bodies AS (
+  SELECT DISTINCT coalesce(vehicle_body_type, 'NaN') AS body_style FROM late_tickets
+  WHERE coalesce(vehicle_body_type, 'NaN') NOT IN (SELECT body_style FROM bodies)
+),
+new_members AS (
+  SELECT 'VEH' AS vehicle_code, m.make, b.body_style, c.color_code, c.color_description
+  FROM makes m, late_bodies b, (VALUES {colors}) c(color_code, color_description)
+)
+SELECT * FROM dim_vehicle
+UNION ALL
+SELECT CAST((SELECT max(vehicle_key) FROM dim_vehicle)
+            + row_number() OVER (ORDER BY make, body_style, color_code) AS INTEGER),
+       vehicle_code, make, body_style, color_code, color_description
+FROM new_members
+"""
+
+
+ASSIGN_SURROGATE_KEYS_SQL = _assign_surrogate_keys_sql()

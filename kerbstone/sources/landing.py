@@ -151,3 +151,21 @@ def split_points(source: DataFrame, after: int, ranges: int) -> list[int]:
     above = source.where(F.col(KEY) > F.lit(after))
     qs = [i / ranges for i in range(1, ranges)]
     return [int(v) for v in above.approxQuantile(KEY, qs, 0.01)] if qs else []
+
+
+def landed_sql(with_post_code: bool = True) -> str:
+    """Reference SQL (DuckDB) of the landing zone's rows for a ``tickets`` view."""
+    from kerbstone.plans.fields import COLOR_CASE_SQL
+
+    cols = [
+        f"coalesce({c}, 'NaN') AS {c}" if c in schemas.NAN_FILLED_FIELDS else c
+        for c in schemas.TICKET_FIELDS
+        if with_post_code or c != "violation_post_code"
+    ]
+    return f"""
+SELECT {", ".join(cols)},
+       {COLOR_CASE_SQL.format(c="vehicle_color")} AS vehicle_color_standardized,
+       CAST(year(TRY_CAST(issue_date AS TIMESTAMP)) AS INTEGER) AS year_number,
+       CAST(month(TRY_CAST(issue_date AS TIMESTAMP)) AS INTEGER) AS month_number
+FROM tickets
+"""
