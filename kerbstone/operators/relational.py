@@ -8,6 +8,7 @@ pick a broadcast at run time or split skewed partitions.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,15 +18,25 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_SMALL: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
+
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows; counted once per DataFrame object."""
+    known = _SMALL.get(df)
+    if known is None:
+        known = df.limit(limit + 1).count() <= limit
+        _SMALL[df] = known
+    return known
+
+
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``limit`` rows, else leave it as is.
 
     The count is one small job over a side that is expected to be small; above
     the bound the planner falls back to a shuffle join.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, limit) else df
 
 
 def lookup(
@@ -56,7 +67,7 @@ def lookup(
         e = F.col(expr) if isinstance(expr, str) else expr
         c = e == right[t]
         cond = c if cond is None else cond & c
-    joined = df.join(sized_broadcast(right, limit), cond, "left")
+    joined = df.join(F.broadcast(right) if is_small(dim, limit) else right, cond, "left")
     out = joined.withColumns({
         k: (F.coalesce(F.col(f"__take_{k}"), F.lit(defaults[k])) if k in defaults
             else F.col(f"__take_{k}"))
