@@ -68,19 +68,22 @@ def candidate_keys(df: DataFrame) -> DataFrame:
 
 
 def approx_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per column: exact NULL counts and an approximate distinct count, in one pass."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.col(c)).alias(f"__nn{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"__ad{i}"))
-    one = df.agg(*aggs)
-    stacked = one.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__nn{i}").cast("long").alias("non_null"),
-                 (F.col("__rows") - F.col(f"__nn{i}")).cast("long").alias("nulls"),
-                 F.col(f"__ad{i}").cast("long").alias("approx_distinct"))
-        for i, c in enumerate(df.columns)
-    ])).alias("p")).select("p.*")
-    return stacked
+    """Per column: exact NULL counts and an approximate distinct count.
+
+    Rows are unpivoted to (column, value) pairs and aggregated per column, so
+    each task keeps one HyperLogLog++ sketch per column and merges them after a
+    shuffle of sketches only, never of values.
+    """
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in df.columns
+    ])).alias("kv")).select("kv.*")
+    out = stacked.groupBy("column_name").agg(
+        F.count("value").cast("long").alias("non_null"),
+        (F.count(F.lit(1)) - F.count("value")).cast("long").alias("nulls"),
+        F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"),
+    )
+    return _ordered(out, df.columns)
 
 
 def _local_heavy(column: str, fraction: float):

@@ -162,3 +162,14 @@ def test_orphans_count_null_keys(spark):
 def test_staged_schema_has_42_columns():
     assert len(schemas.STAGED_SCHEMA.fields) == 42
     assert len(schemas.LANDED_SCHEMA.fields) == 43
+
+
+def test_approx_profile_within_five_percent(spark, sf001):
+    from kerbstone.sources import tables
+
+    t = tables.read_tickets(spark, sf001)
+    exact = {r["column_name"]: tuple(r) for r in profiling.profile(t).collect()}
+    for r in profiling.approx_profile(t).collect():
+        _, non_null, nulls, _, _, distinct = exact[r["column_name"]]
+        assert (r["non_null"], r["nulls"]) == (non_null, nulls)
+        assert abs(r["approx_distinct"] - distinct) <= 0.05 * distinct
