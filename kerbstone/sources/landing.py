@@ -72,10 +72,32 @@ def landing_high_water(spark: SparkSession, path: str) -> int | None:
     return landed.agg(F.max(KEY)).first()[0]
 
 
-def page_bound(source: DataFrame, after: int, page_size: int) -> int | None:
-    """Highest number of the next page: the ``page_size``-th smallest key above ``after``."""
+def page_bound(source: DataFrame, after: int, page_size: int,
+               relative_error: float = 0.001) -> int | None:
+    """Highest number of the next page: the ``page_size``-th smallest key above ``after``.
+
+    Exact, without sorting every remaining key: approximate quantiles (whose rank
+    error is at most ``relative_error`` of the rows) bracket the wanted rank, an
+    exact count fixes the rank of the bracket's lower end, and only the keys
+    inside the bracket are sorted. Each step is a scan of the key column with the
+    cursor filter pushed down to the source.
+    """
     above = source.where(F.col(KEY) > F.lit(after)).select(KEY)
-    return above.orderBy(KEY).limit(page_size).agg(F.max(KEY)).first()[0]
+    stats = above.agg(F.count(F.lit(1)).alias("n"), F.max(KEY).alias("top")).first()
+    rows, top = stats["n"], stats["top"]
+    if rows == 0:
+        return None
+    if rows <= page_size:
+        return top
+    q = page_size / rows
+    margin = 2 * relative_error
+    low, high = above.approxQuantile(
+        KEY, [max(0.0, q - margin), min(1.0, q + margin)], relative_error
+    )
+    # Keys below ``low`` all come before the wanted rank; keys up to ``high`` reach it.
+    before = above.where(F.col(KEY) < F.lit(low)).count()
+    window = above.where(F.col(KEY).between(low, high))
+    return window.orderBy(KEY).limit(page_size - before).agg(F.max(KEY)).first()[0]
 
 
 def extract_land(

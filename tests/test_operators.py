@@ -173,3 +173,17 @@ def test_approx_profile_within_five_percent(spark, sf001):
         _, non_null, nulls, _, _, distinct = exact[r["column_name"]]
         assert (r["non_null"], r["nulls"]) == (non_null, nulls)
         assert abs(r["approx_distinct"] - distinct) <= 0.05 * distinct
+
+
+def test_page_bound_is_the_exact_nth_key(spark):
+    import random
+
+    rng = random.Random(7)
+    keys = [rng.randrange(1, 5000) for _ in range(4000)] + [2500] * 300
+    df = tickets_df(spark, [{"summons_number": k} for k in keys])
+    ordered = sorted(keys)
+    for after, n in [(0, 1), (0, 1000), (100, 2222), (2400, 50), (0, 4300), (0, 9999),
+                     (4999, 10)]:
+        above = [k for k in ordered if k > after]
+        want = (above[n - 1] if len(above) >= n else above[-1]) if above else None
+        assert landing.page_bound(df, after, n) == want, (after, n)
