@@ -7,6 +7,8 @@ that every executor sees them and a lost executor loses nothing.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,17 +30,25 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when it is unset."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.conf.get(
+    """The shared folder for intermediate tables.
+
+    ``spark.checkpoint.dir`` names it; a folder given to ``setCheckpointDir`` serves
+    where that is unset. With neither, a local session, whose tasks all run on this
+    machine, gets a temporary folder, and a cluster session fails.
+    """
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir") or spark.conf.get(
         "spark.checkpoint.dir", None
     )
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that all executors share"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not root and context.getCheckpointDir() is None:
+        if not re.match(r"local(\[[^-]*\])?$", context.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that all executors share"
+            )
+        root = tempfile.mkdtemp(prefix="kerbstone-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
