@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,7 +140,10 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = model_for(model_path)
         for batch in batches:
-            texts = [model.decode(ids or []) for ids in batch.column(1).to_pylist()]
+            column = batch.column(1)
+            ends = pc.list_value_length(column).fill_null(0).to_numpy().cumsum().tolist()
+            ids = column.flatten().to_numpy().tolist()
+            texts = [model.decode(ids[a:b]) for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
