@@ -251,7 +251,7 @@ def approx_distinct_plates_by_month(spark: SparkSession, folder: str) -> DataFra
         .where(F.col("year_number").isNotNull())
         .groupBy("year_number", "month_number")
         .agg(F.count(F.lit(1)).alias("tickets"),
-             F.approx_count_distinct("plate_id", 0.02).alias("approx_plates"))
+             F.approx_count_distinct("plate_id", 0.01).alias("approx_plates"))
     )
 
 
@@ -542,12 +542,6 @@ SELECT column_name, CAST(count(*) AS BIGINT) AS distinct_values,
 FROM counted GROUP BY column_name
 """
 
-LOAD_ONE_DAY_PARTITION_SQL = star.fact_sql(
-    tickets=f"SELECT * FROM tickets WHERE CAST(TRY_CAST(issue_date AS TIMESTAMP) AS DATE) = "
-            f"DATE '{ONE_DAY}'"
-) + "\nSELECT * FROM fact\n"
-
-
 def _assign_surrogate_keys_sql() -> str:
     first = star.dim_vehicle_sql_cte()
     colors = ", ".join(f"('{c}', '{d}')" for c, d in cleanse.COLOR_CODES)

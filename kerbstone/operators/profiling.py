@@ -67,7 +67,7 @@ def candidate_keys(df: DataFrame) -> DataFrame:
     return _ordered(out, df.columns)
 
 
-def approx_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: exact NULL counts and an approximate distinct count.
 
     Rows are unpivoted to (column, value) pairs and aggregated per column, so

@@ -237,29 +237,6 @@ SELECT t.summons_number, t.violation_code,
 FROM tickets t LEFT JOIN violation_codes v ON t.violation_code = v.violation_code
 """
 
-DIM_BOROUGH_SQL = """
-WITH firsts AS (
-  SELECT borough, min(CAST(precinct_code AS INTEGER)) AS first_precinct
-  FROM precincts GROUP BY borough
-)
-SELECT CAST(rank() OVER (ORDER BY first_precinct) AS INTEGER) AS borough_key,
-       borough AS borough_name FROM firsts
-UNION
-SELECT 0, 'Unknown'
-"""
-
-LOOKUP_PRECINCT_ROLES_SQL = f"""
-WITH dim_borough AS ({DIM_BOROUGH_SQL})
-SELECT t.summons_number,
-       coalesce(CAST(vp.precinct_code AS INTEGER), 0) AS violation_precinct_key,
-       coalesce(CAST(ip.precinct_code AS INTEGER), 0) AS issuer_precinct_key,
-       coalesce(b.borough_key, 0) AS borough_key
-FROM tickets t
-LEFT JOIN precincts vp ON t.violation_precinct = vp.precinct_code
-LEFT JOIN precincts ip ON t.issuer_precinct = ip.precinct_code
-LEFT JOIN dim_borough b ON vp.borough = b.borough_name
-"""
-
 CLOCK_CTE_SQL = """
 clock_raw AS (
   SELECT DISTINCT {src} AS violation_time FROM tickets

@@ -169,76 +169,3 @@ def load_star(staged: DataFrame, lookups: Lookups, warehouse: Warehouse) -> Load
     audit = audit_star(warehouse.star(), staged).checkpoint(eager=True)
     return LoadResult(audit=audit, staged_rows=staged.count(), loaded_rows=after - before,
                       fact_rows_before=before)
-
-
-def _star_keys_sql() -> str:
-    """CTEs of every dimension's key set, appended to ``star.fact_sql()``."""
-    from kerbstone.plans import fields
-
-    expiry = fields.EXPIRY_KEY_SQL.format(c="vehicle_expiration_date")
-    return f""",
-date_keys AS (
-  SELECT CAST(strftime(TRY_CAST(issue_date AS TIMESTAMP), '%Y%m%d') AS INTEGER) AS k FROM tickets
-  UNION
-  SELECT CASE WHEN vehicle_expiration_date IS NULL THEN 19000101 ELSE {expiry} END FROM tickets
-),
-keys(check_name, k) AS (
-  SELECT 'Q2', CAST(borough_key AS VARCHAR) FROM dim_borough
-  UNION ALL SELECT 'Q3', CAST(k AS VARCHAR) FROM date_keys WHERE k IS NOT NULL
-  UNION ALL SELECT 'Q4', CAST(k AS VARCHAR) FROM date_keys WHERE k IS NOT NULL
-  UNION ALL SELECT 'Q5', agency_code FROM agencies
-  UNION ALL SELECT 'Q6', CAST(CAST(precinct_code AS INTEGER) AS VARCHAR) FROM precincts
-  UNION ALL SELECT 'Q6', '0'
-  UNION ALL SELECT 'Q7', CAST(CAST(precinct_code AS INTEGER) AS VARCHAR) FROM precincts
-  UNION ALL SELECT 'Q7', '0'
-  UNION ALL SELECT 'Q8', postal_code FROM registration_states
-            WHERE postal_code IS NOT NULL AND postal_code <> ''
-  UNION ALL SELECT 'Q8', 'UK'
-  UNION ALL SELECT 'Q9', CAST(time_key AS VARCHAR) FROM clock WHERE time_key IS NOT NULL
-  UNION ALL SELECT 'Q10', CAST(vehicle_key AS VARCHAR) FROM dim_vehicle
-  UNION ALL SELECT 'Q11', CAST(CAST(violation_code AS INTEGER) AS VARCHAR) FROM violation_codes
-  UNION ALL SELECT 'Q11', '0'
-),
-fk(check_name, fk_column, fk_value) AS (
-""" + "\n  UNION ALL\n".join(
-        f"  SELECT '{r.check}', '{r.fk_column}', CAST({r.fk_column} AS VARCHAR) FROM fact"
-        for r in REFERENCES
-    ) + """
-),
-orphans AS (
-  SELECT check_name AS "check", fk_column, fk_value, CAST(count(*) AS BIGINT) AS rows
-  FROM fk f
-  WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.check_name = f.check_name AND k.k = f.fk_value)
-  GROUP BY ALL
-)"""
-
-
-def orphan_foreign_keys_sql() -> str:
-    """Reference SQL (DuckDB) of ``orphan_foreign_keys`` over the source tables."""
-    from kerbstone.plans.star import fact_sql
-
-    return fact_sql() + _star_keys_sql() + "\nSELECT * FROM orphans\n"
-
-
-def audit_star_sql() -> str:
-    """Reference SQL (DuckDB) of ``audit_star`` over the source tables."""
-    from kerbstone.plans.star import fact_sql
-
-    refs = "\n  UNION ALL\n".join(
-        f"  SELECT '{r.check}' AS c, '{r.description}' AS d" for r in REFERENCES
-    )
-    return fact_sql() + _star_keys_sql() + f""",
-refs AS (
-{refs}
-)
-SELECT 'Q1' AS "check", 'fact row count equals staging row count' AS description,
-       CAST(1 AS BIGINT) AS expected,
-       CAST(CASE WHEN (SELECT count(*) FROM fact) = (SELECT count(*) FROM tickets)
-                 THEN 1 ELSE 2 END AS BIGINT) AS actual,
-       (SELECT count(*) FROM fact) = (SELECT count(*) FROM tickets) AS passed
-UNION ALL
-SELECT c, d, CAST(0 AS BIGINT),
-       CAST(CASE WHEN c IN (SELECT "check" FROM orphans) THEN 1 ELSE 0 END AS BIGINT),
-       c NOT IN (SELECT "check" FROM orphans)
-FROM refs
-"""

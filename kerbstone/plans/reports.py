@@ -315,274 +315,3 @@ def unknown_member_share(star: Star) -> DataFrame:
         F.when(F.col("__total") > 0, F.col("rows") / F.col("__total")).cast("double")
         .alias("share"),
     )
-
-
-def revenue_by_borough_sql() -> str:
-    """Reference SQL (DuckDB) of ``revenue_by_borough`` over the source tables."""
-    from kerbstone.plans.star import fact_sql
-
-    return fact_sql() + """,
-per AS (
-  SELECT b.borough_name, count(*) AS tickets, coalesce(sum(f.fine_amount), 0) AS total_fines
-  FROM fact f JOIN dim_borough b ON f.borough_key = b.borough_key
-  GROUP BY b.borough_name
-)
-SELECT borough_name, CAST(tickets AS BIGINT) AS tickets, CAST(total_fines AS BIGINT) AS total_fines,
-       CAST(total_fines AS DOUBLE) / (SELECT sum(total_fines) FROM per) AS share
-FROM per
-"""
-
-
-def tickets_by_hour_sql() -> str:
-    """Reference SQL (DuckDB) of ``tickets_by_hour``."""
-    from kerbstone.plans.star import fact_sql
-
-    return fact_sql() + """
-SELECT CAST(time_key // 60 AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS tickets
-FROM fact GROUP BY 1
-"""
-
-
-def agency_revenue_share_sql() -> str:
-    """Reference SQL (DuckDB) of ``agency_revenue_share``."""
-    from kerbstone.plans.star import fact_sql
-
-    return fact_sql() + """,
-per AS (
-  SELECT issuing_agency_key, count(*) AS tickets, coalesce(sum(fine_amount), 0) AS total_fines
-  FROM fact GROUP BY issuing_agency_key
-)
-SELECT p.issuing_agency_key, a.agency_name, CAST(p.tickets AS BIGINT) AS tickets,
-       CAST(p.total_fines AS BIGINT) AS total_fines,
-       CAST(p.total_fines AS DOUBLE) / (SELECT sum(total_fines) FROM per) AS share
-FROM per p LEFT JOIN agencies a ON p.issuing_agency_key = a.agency_code
-"""
-
-
-def _over_fact(body: str) -> str:
-    from kerbstone.plans.star import fact_sql
-
-    return fact_sql() + body
-
-
-def tickets_by_month_sql() -> str:
-    """Reference SQL (DuckDB) of ``tickets_by_month``."""
-    return _over_fact("""
-SELECT CAST((issue_date_key // 100) % 100 AS INTEGER) AS month_number,
-       CAST(count(*) AS BIGINT) AS tickets
-FROM fact GROUP BY 1
-""")
-
-
-def out_of_state_share_sql() -> str:
-    """Reference SQL (DuckDB) of ``out_of_state_share``."""
-    return _over_fact("""
-SELECT CAST(issue_date_key // 10000 AS INTEGER) AS year_number,
-       CAST((issue_date_key // 100) % 100 AS INTEGER) AS month_number,
-       CAST(count(*) AS BIGINT) AS tickets,
-       CAST(count(*) FILTER (WHERE registration_state_key NOT IN ('NY', 'UK')) AS BIGINT)
-         AS out_of_state,
-       CAST(count(*) FILTER (WHERE registration_state_key NOT IN ('NY', 'UK')) AS DOUBLE)
-         / count(*) AS share
-FROM fact GROUP BY 1, 2
-""")
-
-
-def cross_precinct_issuance_sql() -> str:
-    """Reference SQL (DuckDB) of ``cross_precinct_issuance``."""
-    return _over_fact("""
-, per AS (
-  SELECT b.borough_name, count(*) AS tickets,
-         count(*) FILTER (WHERE violation_precinct_key <> 0 AND issuer_precinct_key <> 0) AS known,
-         count(*) FILTER (WHERE violation_precinct_key <> 0 AND issuer_precinct_key <> 0
-                          AND violation_precinct_key <> issuer_precinct_key) AS cross_issued
-  FROM fact f JOIN dim_borough b ON f.borough_key = b.borough_key GROUP BY 1
-)
-SELECT borough_name, CAST(tickets AS BIGINT) AS tickets, CAST(known AS BIGINT) AS known,
-       CAST(cross_issued AS BIGINT) AS cross_issued,
-       CASE WHEN known > 0 THEN CAST(cross_issued AS DOUBLE) / known END AS share
-FROM per
-""")
-
-
-def revenue_by_precinct_month_sql() -> str:
-    """Reference SQL (DuckDB) of ``revenue_by_precinct_month``."""
-    return _over_fact("""
-SELECT violation_precinct_key, CAST(issue_date_key // 10000 AS INTEGER) AS year_number,
-       CAST((issue_date_key // 100) % 100 AS INTEGER) AS month_number,
-       CAST(count(*) AS BIGINT) AS tickets, CAST(coalesce(sum(fine_amount), 0) AS BIGINT) AS total_fines
-FROM fact GROUP BY 1, 2, 3
-""")
-
-
-def zone_fine_uplift_sql() -> str:
-    """Reference SQL (DuckDB) of ``zone_fine_uplift``."""
-    return _over_fact("""
-, zone AS (SELECT DISTINCT CAST(precinct_code AS INTEGER) AS k FROM precincts
-           WHERE CAST(CAST(flag_below_96th AS INTEGER) AS BOOLEAN)),
-rates AS (SELECT CAST(violation_code AS INTEGER) AS k,
-                 CAST(fine_amount_96th_st_below AS INTEGER) - CAST(fine_amount_other AS INTEGER) AS d
-          FROM violation_codes)
-SELECT f.violation_key, CAST(count(*) AS BIGINT) AS zone_tickets,
-       CAST(coalesce(sum(f.fine_amount), 0) AS BIGINT) AS zone_fines,
-       CAST(coalesce(sum(r.d), 0) AS BIGINT) AS uplift
-FROM fact f JOIN zone z ON f.violation_precinct_key = z.k
-LEFT JOIN rates r ON f.violation_key = r.k
-GROUP BY 1
-""")
-
-
-def top_violations_per_borough_sql() -> str:
-    """Reference SQL (DuckDB) of ``top_violations_per_borough``."""
-    return _over_fact("""
-, per AS (
-  SELECT borough_key, violation_key, count(*) AS tickets,
-         coalesce(sum(fine_amount), 0) AS total_fines
-  FROM fact GROUP BY 1, 2
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY borough_key
-                               ORDER BY tickets DESC, violation_key ASC) AS place
-  FROM per
-)
-SELECT b.borough_name, CAST(r.place AS INTEGER) AS place, r.violation_key,
-       coalesce(v.violation_description, CASE WHEN r.violation_key = 0 THEN 'Unknown' END)
-         AS violation_description,
-       CAST(r.tickets AS BIGINT) AS tickets, CAST(r.total_fines AS BIGINT) AS total_fines
-FROM ranked r JOIN dim_borough b ON r.borough_key = b.borough_key
-LEFT JOIN violation_codes v ON r.violation_key = CAST(v.violation_code AS INTEGER)
-WHERE r.place <= 3
-""")
-
-
-def vehicle_age_at_ticket_sql() -> str:
-    """Reference SQL (DuckDB) of ``vehicle_age_at_ticket``."""
-    return _over_fact("""
-SELECT CAST(issue_date_key // 10000 - vehicle_year AS INTEGER) AS age,
-       CAST(count(*) AS BIGINT) AS tickets, avg(fine_amount) AS avg_fine
-FROM fact WHERE vehicle_year IS NOT NULL AND vehicle_year <> 0
-GROUP BY 1
-""")
-
-
-def repeat_offender_plates_sql() -> str:
-    """Reference SQL (DuckDB) of ``repeat_offender_plates``."""
-    return _over_fact("""
-, per AS (
-  SELECT plate_id, registration_state_key, count(*) AS tickets,
-         coalesce(sum(fine_amount), 0) AS total_fines
-  FROM fact WHERE plate_id IS NOT NULL AND plate_id <> 'BLANKPLATE' GROUP BY 1, 2
-), ranked AS (
-  SELECT *, row_number() OVER (ORDER BY tickets DESC, total_fines DESC,
-                                        plate_id ASC NULLS FIRST,
-                                        registration_state_key ASC NULLS FIRST) AS plate_rank
-  FROM per
-)
-SELECT plate_id, registration_state_key, CAST(tickets AS BIGINT) AS tickets,
-       CAST(total_fines AS BIGINT) AS total_fines, CAST(plate_rank AS INTEGER) AS plate_rank
-FROM ranked WHERE plate_rank <= 100
-""")
-
-
-def tickets_by_weekday_hour_sql() -> str:
-    """Reference SQL (DuckDB) of ``tickets_by_weekday_hour``."""
-    return _over_fact("""
-SELECT dayname(CAST(strptime(CAST(issue_date_key AS VARCHAR), '%Y%m%d') AS DATE))
-         AS day_of_the_week,
-       CAST(time_key // 60 AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS tickets
-FROM fact GROUP BY 1, 2
-""")
-
-
-def daily_revenue_rolling_sql() -> str:
-    """Reference SQL (DuckDB) of ``daily_revenue_rolling``."""
-    return _over_fact("""
-, daily AS (
-  SELECT CAST(strptime(CAST(issue_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS calendar_date,
-         count(*) AS tickets, coalesce(sum(fine_amount), 0) AS fines
-  FROM fact GROUP BY 1
-), rolled AS (
-  SELECT calendar_date, tickets, fines,
-         sum(fines) OVER (ORDER BY calendar_date
-                          RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS fines_7d
-  FROM daily
-)
-SELECT calendar_date, CAST(tickets AS BIGINT) AS tickets, CAST(fines AS BIGINT) AS fines,
-       CAST(fines_7d AS BIGINT) AS fines_7d
-FROM rolled WHERE calendar_date BETWEEN DATE '2020-07-01' AND DATE '2021-06-30'
-""")
-
-
-def expired_registration_tickets_sql() -> str:
-    """Reference SQL (DuckDB) of ``expired_registration_tickets``."""
-    return _over_fact("""
-, dated AS (
-  SELECT f.borough_key,
-         CASE WHEN regexp_matches(CAST(vehicle_expiration_date_key AS VARCHAR), '^[0-9]{8}$')
-              THEN CAST(TRY_STRPTIME(CAST(vehicle_expiration_date_key AS VARCHAR), '%Y%m%d')
-                        AS DATE) END AS exp_date,
-         vehicle_expiration_date_key,
-         CAST(strptime(CAST(issue_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS iss_date
-  FROM fact f
-)
-SELECT b.borough_name, CAST(count(*) AS BIGINT) AS tickets,
-       CAST(count(*) FILTER (WHERE exp_date IS NOT NULL AND vehicle_expiration_date_key <> 19000101
-                             AND exp_date < iss_date) AS BIGINT) AS expired,
-       count(*) FILTER (WHERE exp_date IS NOT NULL AND vehicle_expiration_date_key <> 19000101
-                        AND exp_date < iss_date) / count(*) AS share
-FROM dated d JOIN dim_borough b ON d.borough_key = b.borough_key GROUP BY 1
-""")
-
-
-def unknown_member_share_sql() -> str:
-    """Reference SQL (DuckDB) of ``unknown_member_share``."""
-    parts = [
-        f"SELECT '{c}' AS fk_column, '{v}' AS unknown_value, "
-        f"CAST(count(*) FILTER (WHERE CAST({c} AS VARCHAR) = '{v}') AS BIGINT) AS rows, "
-        f"count(*) FILTER (WHERE CAST({c} AS VARCHAR) = '{v}') / count(*) AS share FROM fact"
-        for c, v in UNKNOWN_MEMBERS
-    ]
-    return _over_fact("\n" + "\nUNION ALL\n".join(parts) + "\n")
-
-
-def tickets_by_vehicle_color_sql() -> str:
-    """Reference SQL (DuckDB) of ``tickets_by_vehicle_color``."""
-    return _over_fact("""
-, per AS (
-  SELECT v.color_code, v.color_description, count(*) AS tickets
-  FROM fact f JOIN dim_vehicle v ON f.vehicle_key = v.vehicle_key GROUP BY 1, 2
-)
-SELECT color_code, color_description, CAST(tickets AS BIGINT) AS tickets,
-       tickets / (SELECT sum(tickets) FROM per) AS share
-FROM per
-""")
-
-
-def tickets_by_vehicle_make_sql() -> str:
-    """Reference SQL (DuckDB) of ``tickets_by_vehicle_make``."""
-    return _over_fact("""
-, per AS (
-  SELECT v.make, count(*) AS tickets
-  FROM fact f JOIN dim_vehicle v ON f.vehicle_key = v.vehicle_key GROUP BY 1
-)
-SELECT make, CAST(tickets AS BIGINT) AS tickets, tickets / (SELECT sum(tickets) FROM per) AS share
-FROM per
-""")
-
-
-def reject_reasons_summary_sql() -> str:
-    """Reference SQL (DuckDB) of ``reject_reasons_summary``."""
-    from kerbstone.plans.star import fact_sql
-
-    return fact_sql() + """
-, rejects AS (
-  SELECT reason,
-         CASE reason WHEN 'violation_time' THEN violation_time
-                     WHEN 'vehicle_expiration_date' THEN vehicle_expiration_date
-                     WHEN 'vehicle_year' THEN vehicle_year END AS value
-  FROM reasoned WHERE reason IS NOT NULL
-)
-SELECT reason, CAST(count(*) AS BIGINT) AS tickets,
-       CAST(count(DISTINCT coalesce(value, chr(0) || 'null')) AS BIGINT) AS distinct_values,
-       count(*) / (SELECT count(*) FROM tickets) AS share
-FROM rejects GROUP BY reason
-"""

@@ -16,6 +16,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.coalesce(1).write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -28,6 +29,8 @@ def read_csv_stage(spark: SparkSession, path: str, name: str, header: bool = Tru
         spark.read.schema(schemas.LOOKUP_SCHEMAS[name])
         .option("header", header)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

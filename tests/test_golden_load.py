@@ -5,8 +5,9 @@ import uuid
 import pytest
 
 from kerbstone import session
-from kerbstone.plans import runs
+from kerbstone.plans import reports, runs
 from kerbstone.plans.star import Lookups
+from kerbstone.sources import lookups as lookups_csv
 from tests.helpers import lookup_df, tickets_df
 
 # Made-up lookups and tickets, small enough to derive every result by hand.
@@ -114,3 +115,42 @@ def test_duplicate_lookup_code_stops_the_load(spark, golden):
     with pytest.raises(ValueError):
         run.load(staged, doubled)
     assert runs.fingerprint(run.warehouse.read("fact_parkingviolation")) == before
+
+
+def test_reports(golden):
+    """Each figure follows from the five facts above."""
+    run, *_ = golden
+    tables = run.warehouse.star()
+
+    def rows(report, *columns):
+        return sorted(tuple(r) for r in report(tables).select(*columns).collect())
+
+    assert rows(reports.revenue_by_borough, "borough_name", "tickets", "total_fines") == [
+        ("Brooklyn", 1, 35), ("Manhattan", 2, 65), ("Queens", 1, 115), ("Unknown", 1, 0)]
+    assert [r[-1] for r in rows(reports.tickets_by_hour, "*") if r[-1]] == [2, 1, 1, 1]
+    assert [r[-1] for r in rows(reports.tickets_by_month, "*") if r[-1]] == [2, 3]
+
+
+def test_unknown_names_do_not_double_tickets(spark):
+    """A vehicle and a borough that are named like the unknown members match once."""
+    ticket = dict(zip(COLUMNS, TICKETS[0])) | {
+        "issue_date": "2020-08-31T00:00:00.000", "vehicle_make": "UNK", "vehicle_body_type": "UNK",
+        "vehicle_color": None}
+    lookups = Lookups(
+        agencies=lookup_df(spark, "agencies", AGENCIES),
+        precincts=lookup_df(spark, "precincts", [("1", "Unknown", "1st Precinct", "1 A St", "1")]),
+        registration_states=lookup_df(spark, "registration_states", STATES),
+        vehicle_makes=lookup_df(spark, "vehicle_makes", [("VEH", "UNK", "UNK", "PAS")]),
+        violation_codes=lookup_df(spark, "violation_codes", VIOLATIONS))
+    run = runs.Run(spark, f"{session.checkpoint_root(spark)}/unknown-{uuid.uuid4().hex}")
+    runs.full_load(run, tickets_df(spark, [ticket]), lookups)
+    assert run.warehouse.read("fact_parkingviolation").count() == 1
+
+
+def test_lookup_csv_with_standard_quoting(spark):
+    """Doubled quotes, commas and line breaks inside fields, in a file written by hand."""
+    path = f"{session.checkpoint_root(spark)}/quoted-{uuid.uuid4().hex}"
+    text = 'agency_code,agency_name\nA,"The ""A"" Team, Inc"\nB,"two\nlines"\n'
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+    got = lookups_csv.read_csv_stage(spark, path, "agencies").collect()
+    assert [tuple(r) for r in got if r[0]] == [("A", 'The "A" Team, Inc'), ("B", "two\nlines")]
