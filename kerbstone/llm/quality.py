@@ -121,11 +121,13 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [feature_counts(t) for t in batch.column(1).to_pylist()]
-            used = [np.flatnonzero(c) for c in found]
+            buckets, counts = [], []
+            for text in batch.column(1).to_pylist():
+                found = feature_counts(text)
+                buckets.append(np.flatnonzero(found).astype(np.int32))
+                counts.append(found[buckets[-1]].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used, pa.list_(pa.int32())),
-                 pa.array([c[u] for c, u in zip(found, used)], pa.list_(pa.int32())),
+                [pa.array(buckets, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32())),
                  batch.column(2), batch.column(0)], ["buckets", "counts", "label", "doc_id"])
 
     sample = texts_of(docs).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").mapInArrow(
