@@ -27,7 +27,7 @@ from kerbstone.llm.common import BoundedCache, read_table, stored, texts_of
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 # Words whose ids a task remembers (some 100 bytes each).
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 
 
 class CapacityTree:
