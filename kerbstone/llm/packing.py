@@ -117,7 +117,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("__slice", T.IntegerType()),
                            T.StructField("__nth", T.LongType())])
-    # Stored, so that a row keeps its number when a task is repeated.
+    # Stored before numbering, so that no task needs a second Python process beside the
+    # one that made the pieces, and after it, so that a repeated task changes no number.
+    pieces = stored(pieces, "pieces")
     numbered = stored(
         pieces.withColumn("__slice", F.spark_partition_id()).mapInPandas(number, schema), "packing")
     per_slice = numbered.groupBy("length", "__slice").agg(F.count(F.lit(1)).alias("__n"))
