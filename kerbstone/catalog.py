@@ -211,6 +211,22 @@ def reject_reasons_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def late_batch_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per reason in the second batch beside the first, with their shares."""
+    session.checkpoint_root(spark)
+    return reports.compare_rejects(staged_tickets(spark, folder, "late_tickets"),
+                                   staged_tickets(spark, folder))
+
+
+def vehicle_make_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket makes that the vehicle lookup lacks, with their tickets."""
+    make = cleanse.recode(cleanse.text_or_nan("vehicle_make"), "NaN", "")
+    counted = tables.read_tickets(spark, folder).groupBy(make.alias("make")).agg(
+        F.count(F.lit(1)).alias("tickets"))
+    known = star.vehicle_makes(tables.read_lookups(spark, folder).vehicle_makes)
+    return rel.new_rows(counted, known, "make")
+
+
 # ---------------------------------------------------------------- checks and profiles
 
 def lookup_key_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,6 +241,19 @@ def audit_star(spark: SparkSession, folder: str) -> DataFrame:
     return load.audit_star(built_star(spark, folder), staged_tickets(spark, folder))
 
 
+def audit_user_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks of one fiscal year's tickets: one row per ticket, known fines, dates and boroughs."""
+    star_tables = built_star(spark, folder)
+    fact = star_tables["fact_parkingviolation"].checkpoint(eager=True)
+    repeated = fact.groupBy("parking_violation_key").count().where("count > 1")
+    return quality.run_checks([
+        quality.Check("one_row_per_ticket", repeated, 0),
+        quality.Check("fine_known", fact.where("fine_amount IS NULL"), 0),
+        quality.Check("fiscal_year", fact.where("issue_date_key NOT BETWEEN 20200701 AND 20210630"), 0),
+        quality.Check("boroughs", star_tables["dim_borough"], 6),
+    ])
+
+
 def orphan_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return load.orphan_foreign_keys(built_star(spark, folder))
 
@@ -338,13 +367,10 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def fact_upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after merging the second batch as an upsert: latest accepted version wins."""
     session.configure(spark)
-    work = session.work_dir(spark, "upsert")
-    lookups = tables.read_lookups(spark, folder)
-    wh = load.Warehouse(spark, f"{work}/star")
-    load.load_star(staged_tickets(spark, folder), lookups, wh)
-    return upsert.merge_batch(
-        wh, lookups, ordered_staged(spark, folder, "tickets", 0),
-        ordered_staged(spark, folder, "late_tickets", 1), f"{work}/star/fact_merged",
+    return upsert.merge_batches(
+        ordered_staged(spark, folder, "tickets", 0),
+        ordered_staged(spark, folder, "late_tickets", 1), tables.read_lookups(spark, folder),
+        session.work_dir(spark, "upsert"),
     )
 
 

@@ -23,6 +23,29 @@ class Reference:
     description: str
 
 
+@dataclass(frozen=True)
+class Check:
+    """Any query, and how many rows it should return."""
+
+    name: str
+    query: DataFrame
+    expected: int
+
+
+def run_checks(checks: Sequence[Check]) -> DataFrame:
+    """Count the rows of every check's query: check, expected, actual, passed.
+
+    A failed check is a row like any other and stops nothing.
+    """
+    out = None
+    for c in checks:
+        row = c.query.agg(F.count(F.lit(1)).alias("actual")).select(
+            F.lit(c.name).alias("check"), F.lit(c.expected).cast("long").alias("expected"),
+            "actual", (F.col("actual") == c.expected).alias("passed"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def orphans(fact: DataFrame, dims: dict[str, DataFrame],
             references: Sequence[Reference]) -> DataFrame:
     """Every foreign-key value missing from its dimension, with its fact row count.

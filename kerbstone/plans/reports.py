@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbstone.plans import star as star_plans
+
 Star = dict[str, DataFrame]
 
 
@@ -315,3 +317,22 @@ def unknown_member_share(star: Star) -> DataFrame:
         F.when(F.col("__total") > 0, F.col("rows") / F.col("__total")).cast("double")
         .alias("share"),
     )
+
+
+def compare_rejects(late: DataFrame, first: DataFrame) -> DataFrame:
+    """Rejected rows per reason in two batches of staged tickets, and their share of each batch.
+
+    A row counts under its first failing reason; an empty batch has NULL shares.
+    """
+    def per_reason(staged: DataFrame, name: str) -> DataFrame:
+        return star_plans.fact_rejects(staged).groupBy("reason").agg(
+            F.count(F.lit(1)).alias(f"{name}_rejected"))
+
+    def rows(staged: DataFrame, name: str) -> DataFrame:
+        return staged.agg(F.nullif(F.count(F.lit(1)), F.lit(0)).alias(f"__{name}"))
+
+    both = per_reason(late, "late").join(per_reason(first, "first"), "reason", "full")
+    totals = rows(late, "late").crossJoin(rows(first, "first"))
+    out = both.fillna(0, ["late_rejected", "first_rejected"]).crossJoin(F.broadcast(totals))
+    return out.select("reason", *[c for name in ("late", "first") for c in (
+        F.col(f"{name}_rejected"), _share(f"{name}_rejected", f"__{name}").alias(f"{name}_share"))])
