@@ -3,11 +3,14 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbstone import session
-from kerbstone.plans import reports, runs
+from kerbstone.operators import quality
+from kerbstone.plans import reports, runs, star, upsert
 from kerbstone.plans.star import Lookups
 from kerbstone.sources import lookups as lookups_csv
+from kerbstone.sources import tickets as ticket_source
 from tests.helpers import lookup_df, tickets_df
 
 # Made-up lookups and tickets, small enough to derive every result by hand.
@@ -131,6 +134,46 @@ def test_reports(golden):
     assert [r[-1] for r in rows(reports.tickets_by_month, "*") if r[-1]] == [2, 3]
 
 
+def test_user_checks_report_passes_and_failures(golden):
+    run, *_ = golden
+    fact = run.warehouse.read("fact_parkingviolation")
+    got = quality.run_checks([quality.Check("five tickets", fact, 5),
+                              quality.Check("fines known", fact.where("fine_amount IS NULL"), 0)])
+    assert sorted(map(tuple, got.collect())) == [("fines known", 0, 1, False),
+                                                 ("five tickets", 5, 5, True)]
+
+
+def test_lookup_dimensions_do_not_read_the_tickets(golden):
+    _, _, staged, staged_lookups = golden
+    built = star.build_star(staged, staged_lookups)
+    assert built["dim_borough"].count() == 4
+    assert list(built) == ["dim_borough"]
+
+
+def staged_ticket(spark, order, **changes):
+    """The first ticket above with some fields changed, at a place in the order of arrival."""
+    row = dict(zip(COLUMNS, TICKETS[0])) | {"issue_date": "2020-08-31T00:00:00.000"} | changes
+    places = {c: F.lit(v) for c, v in zip(upsert.ORDER_COLUMNS, order)}
+    return ticket_source.staged_view(tickets_df(spark, [row]).withColumns(places),
+                                     keep=upsert.ORDER_COLUMNS)
+
+
+def test_upsert_numbers_vehicles_of_both_batches_together(spark, golden):
+    *_, staged_lookups = golden
+    merged = upsert.merge_batches(
+        staged_ticket(spark, (0, "a", 0)), staged_ticket(spark, (1, "a", 0), vehicle_body_type="AAA"),
+        staged_lookups, session.work_dir(spark, "upsert-test")).collect()
+    # Styles 4DSD, AAA, BOAT, SUBN; FORD before TOYOT; black is the first of 14 colours.
+    assert [r["vehicle_key"] for r in merged] == [1 + (1 * 4 + 1) * 14]
+
+
+def test_rejects_of_two_batches_side_by_side(spark):
+    late = staged_ticket(spark, (1, "a", 0), violation_time="9999")
+    first = staged_ticket(spark, (0, "a", 0)).union(staged_ticket(spark, (0, "a", 1), issue_date=None))
+    got = sorted(map(tuple, reports.compare_rejects(late, first).collect()))
+    assert got == [("issue_date", 0, 0.0, 1, 0.5), ("violation_time", 1, 1.0, 0, 0.0)]
+
+
 def test_unknown_names_do_not_double_tickets(spark):
     """A vehicle and a borough that are named like the unknown members match once."""
     ticket = dict(zip(COLUMNS, TICKETS[0])) | {
