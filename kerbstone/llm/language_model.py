@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 
 from kerbstone.llm.common import read_table, stored
 
-SLICE_WORDS = 4_000_000
+SLICE_WORDS = 3_000_000
+# Distinct words of a slice handed to Spark at a time.
+WORDS_PER_BATCH = 50_000
 # A symbol of its own goes to words of at least this share of the corpus: at most 1000 words.
 SYMBOL_SHARE = 1e-3
 CONTEXT_SYMBOLS = 2
@@ -53,11 +56,13 @@ def sliced_words(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, learned, seen, at = _numbering(), np.zeros(0, np.int64), 0, None
 
-        def words() -> pa.RecordBatch:
+        def words() -> Iterator[pa.RecordBatch]:
             count = np.zeros(len(numbers), np.int64)
             count[:len(learned)] = learned
-            return rows(slice=[at] * len(numbers), word=list(numbers), number=range(len(numbers)),
-                        n=count)
+            for i, some in enumerate(batched(numbers, WORDS_PER_BATCH)):
+                first, end = i * WORDS_PER_BATCH, i * WORDS_PER_BATCH + len(some)
+                yield rows(slice=[at] * len(some), word=some, number=range(first, end),
+                           n=count[first:end])
 
         for batch in batches:
             ids, texts, learn, part = (c.to_pylist() for c in batch.columns)
@@ -77,12 +82,12 @@ def sliced_words(docs: DataFrame) -> DataFrame:
                     learned[found] += n
                 if seen >= SLICE_WORDS:
                     learned = learned[:len(numbers)]
-                    yield words()
+                    yield from words()
                     numbers, learned, seen, at = _numbering(), np.zeros(0, np.int64), 0, at + 1
             yield rows(slice=[s for s, _ in packed], doc_id=ids, words=[c.tobytes() for _, c in packed])
         if numbers:
             learned = learned[:len(numbers)]
-            yield words()
+            yield from words()
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "learn",
                        F.spark_partition_id().cast("long").alias("part")).mapInArrow(
