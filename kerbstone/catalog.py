@@ -26,63 +26,69 @@ def staged_tickets(spark: SparkSession, folder: str, name: str = "tickets") -> D
     return ticket_source.staged_view(tables.read_tickets(spark, folder, name))
 
 
-def built_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def built_star(spark: SparkSession, folder: str, with_vehicles: bool = True) -> dict[str, DataFrame]:
     """The star one load of ``folder``'s tickets and lookups produces on an empty warehouse."""
     session.configure(spark)
     session.checkpoint_root(spark)
-    return star.build_star(staged_tickets(spark, folder), tables.read_lookups(spark, folder))
+    return star.build_star(staged_tickets(spark, folder), tables.read_lookups(spark, folder),
+                           with_vehicles)
+
+
+def plain_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The star without the fact's vehicle key, for reports that ask nothing about vehicles."""
+    return built_star(spark, folder, with_vehicles=False)
 
 
 def revenue_by_borough(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_borough(built_star(spark, folder))
+    return reports.revenue_by_borough(plain_star(spark, folder))
 
 
 def agency_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.agency_revenue_share(built_star(spark, folder))
+    return reports.agency_revenue_share(plain_star(spark, folder))
 
 
 def cross_precinct_issuance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cross_precinct_issuance(built_star(spark, folder))
+    return reports.cross_precinct_issuance(plain_star(spark, folder))
 
 
 def expired_registration_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.expired_registration_tickets(built_star(spark, folder))
+    return reports.expired_registration_tickets(plain_star(spark, folder))
 
 
 def top_violations_per_borough(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_violations_per_borough(built_star(spark, folder))
+    return reports.top_violations_per_borough(plain_star(spark, folder))
 
 
 def out_of_state_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.out_of_state_share(built_star(spark, folder))
+    return reports.out_of_state_share(plain_star(spark, folder))
 
 
 def vehicle_age_at_ticket(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.vehicle_age_at_ticket(built_star(spark, folder))
+    return reports.vehicle_age_at_ticket(plain_star(spark, folder))
 
 
 def zone_fine_uplift(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.zone_fine_uplift(built_star(spark, folder))
+    return reports.zone_fine_uplift(plain_star(spark, folder))
 
 
 def daily_revenue_rolling(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_revenue_rolling(built_star(spark, folder))
+    return reports.daily_revenue_rolling(plain_star(spark, folder))
 
 
 def repeat_offender_plates(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.repeat_offender_plates(built_star(spark, folder))
+    return reports.repeat_offender_plates(plain_star(spark, folder))
 
 
 def tickets_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.tickets_by_hour(built_star(spark, folder))
+    return reports.tickets_by_hour(plain_star(spark, folder))
 
 
 def tickets_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.tickets_by_month(built_star(spark, folder))
+    return reports.tickets_by_month(plain_star(spark, folder))
 
 
 def tickets_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.tickets_by_weekday_hour(built_star(spark, folder))
+    return reports.tickets_by_weekday_hour(plain_star(spark, folder))
 
 
 def tickets_by_vehicle_color(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,13 +100,32 @@ def tickets_by_vehicle_make(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_precinct_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_precinct_month(built_star(spark, folder))
+    return reports.revenue_by_precinct_month(plain_star(spark, folder))
 
 
 def unknown_member_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unknown_member_share(built_star(spark, folder))
 
 
+def tickets_per_capita_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.tickets_per_capita(plain_star(spark, folder),
+                                      tables.read_lookups(spark, folder).registration_states)
+
+
+def unmatched_lookup_codes(spark: SparkSession, folder: str) -> DataFrame:
+    lookups = tables.read_lookups(spark, folder)
+    return reports.unmatched_codes(tables.read_tickets(spark, folder), lookups.precincts,
+                                   lookups.violation_codes)
+
+
+def wide_ticket_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the star as one readable table, and read it back."""
+    wide = reports.wide_tickets(built_star(spark, folder))
+    path = session.work_dir(spark, "wide")
+    wide.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- one rule at a time
 
 def standardize_color(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +268,7 @@ def audit_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_user_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Checks of one fiscal year's tickets: one row per ticket, known fines, dates and boroughs."""
-    star_tables = built_star(spark, folder)
+    star_tables = plain_star(spark, folder)
     fact = star_tables["fact_parkingviolation"].checkpoint(eager=True)
     repeated = fact.groupBy("parking_violation_key").count().where("count > 1")
     return quality.run_checks([
@@ -286,7 +311,7 @@ def approx_distinct_plates_by_month(spark: SparkSession, folder: str) -> DataFra
 
 def approx_fine_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile fine per borough."""
-    s = built_star(spark, folder)
+    s = plain_star(spark, folder)
     fined = s["fact_parkingviolation"].where(F.col("fine_amount").isNotNull()).join(
         F.broadcast(s["dim_borough"]), "borough_key"
     )
@@ -443,6 +468,19 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
     return result.audit
 
 
+def load_star_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all tickets, then only the readable ones, so that an unreadable one stops the load."""
+    return runs.strict_loads(_run(spark, "strict"), staged_tickets(spark, folder),
+                             tables.read_lookups(spark, folder))
+
+
+def create_star_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace staged lookups and all other tables of a run by empty ones."""
+    run = _run(spark, "create")
+    run.stage_lookups(tables.read_lookups(spark, folder))
+    return run.create_tables()
+
+
 def reload_star_unchanged(spark: SparkSession, folder: str) -> DataFrame:
     return runs.reload_unchanged(_run(spark, "reload"), tables.read_tickets(spark, folder),
                                  tables.read_lookups(spark, folder))

@@ -25,7 +25,7 @@ def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``df`` has at most ``limit`` rows; counted once per DataFrame object."""
     known = _SMALL.get(df)
     if known is None:
-        known = df.limit(limit + 1).count() <= limit
+        known = df.count() <= limit
         _SMALL[df] = known
     return known
 
@@ -142,14 +142,17 @@ def new_rows(df: DataFrame, target: DataFrame, keys: Sequence[str] | str) -> Dat
     return df.join(target.select(*keys), keys, "left_anti")
 
 
-def new_rows_by_range(df: DataFrame, target: DataFrame, key: str) -> DataFrame:
+def new_rows_by_range(df: DataFrame, target: DataFrame, key: str,
+                      keys: DataFrame | None = None) -> DataFrame:
     """``new_rows`` on one orderable key, reading only the target's overlapping key range.
 
+    ``keys`` may pass a cheaper source of the keys of ``df``, such as the table it derives from.
+
     The batch's lowest and highest keys bound the target scan; when the target is
     written sorted by its key, Parquet min/max statistics skip every row group
     outside that range, so the anti-join shuffles only the overlapping slice.
     """
-    bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    bounds = (df if keys is None else keys).agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return df
     slice_ = target.where(F.col(key).between(bounds["lo"], bounds["hi"])).select(key)

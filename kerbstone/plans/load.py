@@ -123,11 +123,17 @@ def orphan_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return quality.orphans(tables["fact_parkingviolation"], tables, REFERENCES)
 
 
-def load_star(staged: DataFrame, lookups: Lookups, warehouse: Warehouse) -> LoadResult:
+class UnreadableTickets(ValueError):
+    """Staged tickets that the fact cannot hold, found by a strict load."""
+
+
+def load_star(staged: DataFrame, lookups: Lookups, warehouse: Warehouse,
+              strict: bool = False) -> LoadResult:
     """Run one whole load of ``staged`` tickets into ``warehouse`` and audit the result.
 
-    Failed checks are reported in the audit and never stop the load; only
-    duplicate lookup codes stop it, before anything is written.
+    Failed checks are reported in the audit and never stop the load. Duplicate
+    lookup codes stop it before anything is written, and so does an unreadable
+    ticket if the load is ``strict``; otherwise such tickets go to the rejects.
     """
     spark = warehouse.spark
     duplicates = lookup_key_check(lookups)
@@ -135,6 +141,12 @@ def load_star(staged: DataFrame, lookups: Lookups, warehouse: Warehouse) -> Load
         found = [tuple(r) for r in duplicates.limit(10).collect()]
         raise ValueError(f"duplicate lookup codes would multiply fact rows: {found}")
 
+    reasoned = star.with_reject_reason(staged)
+    if strict:
+        found = [tuple(r) for r in star.fact_rejects(staged, reasoned).limit(10).collect()]
+        if found:
+            raise UnreadableTickets(f"tickets that cannot be loaded: {found}")
+
     vehicles = warehouse.read("dim_vehicle")
     seed = rel.seed_if_empty(vehicles, star.vehicle_seed(spark))
     if seed.limit(1).count() > 0:
@@ -155,13 +167,16 @@ def load_star(staged: DataFrame, lookups: Lookups, warehouse: Warehouse) -> Load
     new_dates = star.dim_date(staged, warehouse.read("dim_date")).checkpoint(eager=True)
     warehouse.write("dim_date", new_dates, "append")
 
-    before = warehouse.read("fact_parkingviolation").count()
-    reasoned = star.with_reject_reason(staged)
+    fact = warehouse.read("fact_parkingviolation")
+    before = fact.count()
+    # Loaded tickets leave before any lookup; ranges of keys keep the fact's files apart.
+    fresh = rel.new_rows_by_range(
+        reasoned, fact.select(F.col("parking_violation_key").alias(schemas.TICKET_KEY)),
+        schemas.TICKET_KEY, keys=staged).repartitionByRange(schemas.TICKET_KEY)
     rows = star.fact_rows(staged, lookups.precincts, lookups.violation_codes,
                           warehouse.read("dim_borough"), warehouse.read("dim_vehicle"),
-                          reasoned=reasoned)
-    fresh = star.fact_new(rows, warehouse.read("fact_parkingviolation"))
-    warehouse.write("fact_parkingviolation", fresh, "append")
+                          reasoned=fresh)
+    warehouse.write("fact_parkingviolation", rows, "append")
     after = warehouse.read("fact_parkingviolation").count()
 
     warehouse.write("fact_rejects", star.fact_rejects(staged, reasoned), "overwrite")

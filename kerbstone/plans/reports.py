@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbstone.operators import relational as rel
 from kerbstone.plans import star as star_plans
 
 Star = dict[str, DataFrame]
@@ -336,3 +337,71 @@ def compare_rejects(late: DataFrame, first: DataFrame) -> DataFrame:
     out = both.fillna(0, ["late_rejected", "first_rejected"]).crossJoin(F.broadcast(totals))
     return out.select("reason", *[c for name in ("late", "first") for c in (
         F.col(f"{name}_rejected"), _share(f"{name}_rejected", f"__{name}").alias(f"{name}_share"))])
+
+
+def tickets_per_capita(star: Star, states: DataFrame) -> DataFrame:
+    """Tickets and tickets per 100,000 residents of every state with a postal code."""
+    digits = F.replace("total_resident_population", F.lit(","), F.lit(""))
+    listed = states.where("postal_code <> ''").select(
+        "postal_code", F.col("geographic_area").alias("state_name"),
+        F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("long")).alias("population"))
+    counted = star["fact_parkingviolation"].groupBy(
+        F.col("registration_state_key").alias("postal_code")).agg(F.count(F.lit(1)).alias("tickets"))
+    return listed.join(counted, "postal_code", "left").select(
+        "postal_code", "state_name", "population",
+        F.coalesce("tickets", F.lit(0)).alias("tickets"),
+        F.try_divide(F.coalesce("tickets", F.lit(0)) * 100000.0, "population")
+        .alias("tickets_per_100k"))
+
+
+def unmatched_codes(tickets: DataFrame, precincts: DataFrame, violations: DataFrame) -> DataFrame:
+    """Ticket codes that no lookup has as exact text: field, code, tickets, same_number.
+
+    ``same_number`` tells that a lookup code spells the same number, with other leading zeros.
+    """
+    lookups = {"violation_code": violations.select(F.col("violation_code").alias("code")),
+               "violation_precinct": precincts.select(F.col("precinct_code").alias("code")),
+               "issuer_precinct": precincts.select(F.col("precinct_code").alias("code"))}
+    codes = None
+    for field, known in lookups.items():
+        part = known.select(F.lit(field).alias("field"), "code")
+        codes = part if codes is None else codes.union(part)
+    number = F.when(F.col("code").rlike(r"^[0-9]+\z"), F.regexp_replace("code", "^0+", ""))
+    numbers = codes.select("field", number.alias("number")).distinct().withColumn("same", F.lit(True))
+    counted = tickets.select(F.explode(F.array(*[
+        F.struct(F.lit(field).alias("field"), F.col(field).alias("code")) for field in lookups
+    ])).alias("c")).groupBy("c.field", "c.code").agg(F.count(F.lit(1)).alias("tickets"))
+    return rel.new_rows(counted, codes, ["field", "code"]).withColumn("number", number).join(
+        numbers, ["field", "number"], "left").select(
+        "field", "code", "tickets", F.coalesce("same", F.lit(False)).alias("same_number"))
+
+
+def wide_tickets(star: Star) -> DataFrame:
+    """Every fact row with the names of its dimensions' members instead of their keys.
+
+    A key that its dimension lacks gives NULL. Where members share a key, the smallest text counts.
+    """
+    t = star["fact_parkingviolation"]
+    names = [  # column, key in the fact, dimension, its key, its text
+        ("state_name", "registration_state_key", "dim_registrationstate", None, "state_name"),
+        ("violation_description", "violation_key", "dim_violation", None, "violation_description"),
+        ("agency_name", "issuing_agency_key", "dim_issuingagency", None, "agency_name"),
+        ("borough_name", "borough_key", "dim_borough", None, "borough_name"),
+        ("violation_precinct", "violation_precinct_key", "dim_precinct", "precinct_key",
+         "precinct_name"),
+        ("issuer_precinct", "issuer_precinct_key", "dim_precinct", "precinct_key", "precinct_name"),
+        ("issue_time", "time_key", "dim_time", None, "military_display_time"),
+        ("issue_date", "issue_date_key", "dim_date", "date_key", "calendar_date"),
+        ("expiration_date", "vehicle_expiration_date_key", "dim_date", "date_key", "calendar_date"),
+    ]
+    for column, fact_key, dimension, key, text in names:
+        key = key or fact_key
+        members = star[dimension].groupBy(key).agg(F.min(text).alias(text))
+        t = rel.lookup(t, members, fact_key, key, {column: text})
+    t = rel.lookup(t, star["dim_vehicle"], "vehicle_key", "vehicle_key", {
+        "make": "make", "body_style": "body_style", "color": "color_description"})
+    return t.select(
+        "parking_violation_key", "plate_id", "plate_type", "state_name", "issue_date", "issue_time",
+        "violation_description", "fine_amount", "agency_name", "borough_name", "violation_precinct",
+        "issuer_precinct", "violation_address", "make", "body_style", "color", "vehicle_year",
+        "expiration_date")

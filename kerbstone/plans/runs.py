@@ -52,8 +52,22 @@ class Run:
         lookup_source.export_lookups(lookups, self.lookup_csv)
         return lookup_source.stage_lookups(self.spark, self.lookup_csv, self.staging)
 
-    def load(self, staged: DataFrame, lookups: Lookups) -> load.LoadResult:
-        return load.load_star(staged, lookups, self.warehouse)
+    def load(self, staged: DataFrame, lookups: Lookups, strict: bool = False) -> load.LoadResult:
+        return load.load_star(staged, lookups, self.warehouse, strict)
+
+    def create_tables(self) -> DataFrame:
+        """Replace the staging tables, dimensions and fact by empty ones; list their columns."""
+        columns = []
+        for table, schema in schemas.RUN_TABLES.items():
+            path = (self.warehouse.path(table) if table in schemas.STAR_KEYS
+                    else f"{self.staging}/{table}")
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+            rows = self.spark.read.parquet(path).count()
+            columns += [(table, i, f.name, f.dataType.simpleString(), rows)
+                        for i, f in enumerate(schema.fields, 1)]
+        return self.spark.createDataFrame(
+            columns, "table_name string, position int, column_name string, data_type string, "
+                     "rows bigint")
 
 
 def full_load(run: Run, tickets: DataFrame, lookups: Lookups) -> tuple[load.LoadResult, DataFrame,
@@ -201,6 +215,25 @@ def load_one_day(run: Run, tickets: DataFrame, lookups: Lookups, day: str) -> Da
     return run.warehouse.read("fact_parkingviolation")
 
 
+def strict_loads(run: Run, staged: DataFrame, lookups: Lookups) -> DataFrame:
+    """Strict loads of all staged tickets and of the readable ones, each into an empty star."""
+    readable = star.with_reject_reason(staged).where("__reason IS NULL").select(staged.columns)
+    out = []
+    for name, rows in (("all", staged), ("accepted", readable)):
+        part = Run(run.spark, f"{run.root}/{name}")
+        path = f"{part.staging}/stage_parking_violations"
+        rows.write.parquet(path)
+        stage, failed = run.spark.read.parquet(path), False
+        try:
+            part.load(stage, lookups, strict=True)
+        except load.UnreadableTickets:
+            failed = True
+        out.append((name, stage.count(), failed,
+                    part.warehouse.read("fact_parkingviolation").count()))
+    return run.spark.createDataFrame(
+        out, "staging string, staged bigint, failed boolean, fact_rows bigint")
+
+
 def sorted_files(df: DataFrame, sort_key: list[str]) -> DataFrame:
     """Rows that are out of sort-key order within their file (none when every file is sorted)."""
     from pyspark.sql import Window

@@ -162,3 +162,18 @@ STAR_KEYS = {
     "fact_parkingviolation": ["parking_violation_key"],
 }
 STAR_TABLES = list(STAR_KEYS)
+
+# Every table of a run as it is created: six for staging, the dimensions and the fact.
+# Lookups are staged by position, under the headings of their files.
+RUN_TABLES = {
+    "stage_parking_violations": STAGED_SCHEMA,
+    "stage_issuingagency": all_strings("AgencyCode", "Name"),
+    "stage_precinct": all_strings("PrecinctCode", "Borough", "Name", "Address", "FlagBelow96th"),
+    "stage_registrationstate": all_strings(
+        "Geographic Area", "Postal Code", "Total Resident Population"),
+    "stage_vehicle": all_strings("Record Type", "Make", "Body Type", "Registration Class"),
+    "stage_violation": all_strings(
+        "VIOLATION CODE", "VIOLATION DESCRIPTION", "FineAmount96thStBelow", "FineAmountOther"),
+    **DIM_SCHEMAS,
+    "fact_parkingviolation": FACT_SCHEMA,
+}

@@ -197,3 +197,50 @@ def test_lookup_csv_with_standard_quoting(spark):
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
     got = lookups_csv.read_csv_stage(spark, path, "agencies").collect()
     assert [tuple(r) for r in got if r[0]] == [("A", 'The "A" Team, Inc'), ("B", "two\nlines")]
+
+
+def test_states_by_population(golden):
+    run, _, _, lookups = golden
+    got = reports.tickets_per_capita(run.warehouse.star(), lookups.registration_states)
+    assert sorted(map(tuple, got.collect())) == [
+        ("GA", "Georgia", 50, 1, 2000.0), ("NY", "New York", 100, 3, 3000.0)]
+
+
+def test_codes_without_a_lookup_row(spark, golden):
+    *_, lookups = golden
+    tickets = tickets_df(spark, [
+        {"summons_number": 1, "violation_code": "034", "violation_precinct": "1", "issuer_precinct": "60"},
+        {"summons_number": 2, "violation_code": "34", "violation_precinct": None, "issuer_precinct": "2"}])
+    got = {tuple(r) for r in reports.unmatched_codes(
+        tickets, lookups.precincts, lookups.violation_codes).collect()}
+    assert got == {("violation_code", "034", 1, True), ("violation_precinct", None, 1, False),
+                   ("issuer_precinct", "2", 1, False)}
+
+
+def test_wide_tickets(golden):
+    run, *_ = golden
+    wide = {r["parking_violation_key"]: r for r in reports.wide_tickets(run.warehouse.star()).collect()}
+    assert len(wide) == 5
+    assert [str(v) for v in wide[1]] == [
+        "1", "None", "PAS", "New York", "2020-08-31", "07:36", "Expired meter", "65",
+        "Police Department", "Manhattan", "1st Precinct", "1st Precinct", "129 W 81ST", "TOYOT",
+        "4DSD", "Black", "2014", "2021-02-28"]
+    assert (wide[4]["agency_name"], wide[4]["borough_name"], wide[3]["make"]) == (None, "Unknown", "UNK")
+
+
+def test_strict_load_stops_at_an_unreadable_ticket(spark, golden):
+    *_, lookups = golden
+    good = staged_ticket(spark, (0, "a", 0)).drop(*upsert.ORDER_COLUMNS)
+    bad = staged_ticket(spark, (0, "a", 1), violation_time="9999").drop(*upsert.ORDER_COLUMNS)
+    got = runs.strict_loads(runs.Run(spark, session.work_dir(spark, "strict-test")), good.union(bad), lookups)
+    assert sorted(map(tuple, got.collect())) == [("accepted", 1, False, 1), ("all", 2, True, 0)]
+
+
+def test_created_tables_are_empty_and_typed(spark, golden):
+    *_, lookups = golden
+    run = runs.Run(spark, session.work_dir(spark, "create-test"))
+    run.stage_lookups(lookups)
+    got = run.create_tables().collect()
+    assert len({r["table_name"] for r in got}) == 15 and {r["rows"] for r in got} == {0}
+    assert ("stage_registrationstate", 2, "Postal Code", "string", 0) in map(tuple, got)
+    assert sorted(map(tuple, run.create_tables().collect())) == sorted(map(tuple, got))
