@@ -215,24 +215,19 @@ def score(docs: DataFrame) -> DataFrame:
     rare_tokens = tokens - ends - sum(r["n"] for r in frequent)
     rare_words = distinct - (ends > 0) - len(frequent)
 
-    def log_share(n: Column | int, total: int) -> Column:
-        return F.log10((F.lit(n) + 1) / F.lit(total + 1))
-
     ids = docs.sparkSession.createDataFrame(
         [(bytearray(w), i) for w, i in symbols.items()], "word binary, symbol long")
     weighed = words.select("slice", "word", "number").join(vocabulary.join(
         F.broadcast(ids), "word", "left"), "word").select(
-        F.col("slice").alias("of"), "number", (F.col("n") > 0).cast("int").alias("known"),
-        log_share(F.col("n"), tokens + distinct).alias("base"),
-        F.when(F.col("symbol").isNull(), log_share(F.col("n"), rare_tokens + rare_words))
-        .otherwise(0.0).alias("rare"),
-        F.coalesce("symbol", F.lit(RARE)).alias("symbol"))
+        F.col("slice").alias("of"), "number", "n", F.coalesce("symbol", F.lit(RARE)).alias("symbol"))
     end = (int(ends > 0), float(np.log10((ends + 1) / (tokens + distinct + 1))), 0.0)
 
     def add_up(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        table, symbol = np.zeros((len(values), 3)), np.zeros(len(values), np.int64)
-        table[values["number"]] = values[["known", "base", "rare"]].to_numpy(np.float64)
-        symbol[values["number"]] = values["symbol"]
+        n, symbol = np.zeros((2, len(values)), np.int64)
+        n[values["number"]], symbol[values["number"]] = values["n"], values["symbol"]
+        base = np.log10((n + 1) / (tokens + distinct + 1))
+        rare = np.where(symbol == RARE, np.log10((n + 1) / (rare_tokens + rare_words + 1)), 0)
+        table = np.column_stack([n > 0, base, rare])
         coded = [np.frombuffer(w, np.uint32) for w in texts["words"]]
         sums = np.array([table[c].sum(axis=0) for c in coded]).reshape(-1, 3) + end
         spelled = [tree.log10(np.concatenate([[EDGE], symbol[c], [EDGE]])) for c in coded]
