@@ -24,11 +24,14 @@ from pyspark.sql import functions as F
 
 from kerbstone import session
 from kerbstone.llm.common import read_table, stored
+from kerbstone.operators.relational import sized_broadcast
 
 REVISIT_BYTES = 1000
 SHARD_BYTES = 64 << 20
 FILE_BYTES = 256 << 20
 BINS_PER_SHARD = 64
+# Up to so many digests, 100 bytes each, are sent to every executor; more are joined by a shuffle.
+BROADCAST_DIGESTS = 500_000
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_BYTES = 1 << 20
@@ -67,6 +70,8 @@ def with_responses(pages: DataFrame) -> DataFrame:
     shared = long_ones.groupBy(F.sha1("html").alias("digest")).agg(
         F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     digest = F.when(F.octet_length("html") >= REVISIT_BYTES, F.sha1("html"))
+    # Where the shared digests are few, the payloads need not travel to meet them.
+    shared = sized_broadcast(stored(shared, "digests"), BROADCAST_DIGESTS)
     return pages.withColumn("digest", digest).join(shared, "digest", "left").select(
         "page_id", "url", "html",
         F.when(F.col("response") != F.col("page_id"), F.col("response")).alias("refers_to"))
