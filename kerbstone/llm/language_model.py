@@ -1,14 +1,15 @@
 """Log probabilities of texts under a model learned from a corpus.
 
-The model is a probabilistic suffix tree over words. Its symbols are the frequent
-words, one symbol for all rarer ones, and the edge of a text. The tree keeps a context of
-up to two symbols if it predicts the next one differently from the next shorter
+The model is a probabilistic suffix tree over words. Its symbols are all words seen
+at least twice, one symbol for all rarer ones, and the edge of a text. The tree keeps a
+context of up to two symbols if it predicts the next one differently from the next shorter
 context, and a symbol is scored in the state of the longest kept suffix. A rarer word
 also pays for its own share among the rarer ones; all unknown words are one more.
 
 Texts are cut into words once, in slices of some million words that are numbered
 within their slice. Only the distinct words of a slice travel to the corpus counts
-and back, not every word of every text.
+and back. The tree grows with the corpus, so no task holds it whole: each place in a text
+travels to the cell that holds the part of the tree for the symbol before it.
 """
 
 from __future__ import annotations
@@ -25,27 +26,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.llm.common import read_table, stored
+from kerbstone.operators.relational import assign_keys
 
 SLICE_WORDS = 3_000_000
 # Distinct words of a slice handed to Spark at a time.
 WORDS_PER_BATCH = 50_000
-# A symbol of its own goes to words of at least this share of the corpus: at most 1000 words.
-SYMBOL_SHARE = 1e-3
-CONTEXT_SYMBOLS = 2
+# Places in texts that one cell of the tree is meant for.
+CELL_TOKENS = 1_000_000
+# A symbol of its own goes to words seen so often.
+MIN_COUNT = 2
 # Kullback-Leibler divergence, in nats, from the next shorter context.
 MIN_DIVERGENCE = 0.01
 EDGE, RARE, FIRST_WORD = 1, 2, 3
+LOW_BITS = (1 << 32) - 1
 
 
 def sliced_words(docs: DataFrame) -> DataFrame:
     """Cut ``doc_id, text, learn`` into numbered words.
 
-    Returns, told apart by null columns, a row per text (``slice, doc_id, words``: the
+    Returns, told apart by null columns, a row per text (``slice, doc_id, learn, words``: the
     packed numbers of its words) and a row per distinct word of a slice (``slice, word,
     number, n``: how often it occurs in texts to learn from).
     """
-    fields = [("slice", pa.int64()), ("doc_id", pa.int64()), ("words", pa.binary()),
-              ("word", pa.binary()), ("number", pa.int32()), ("n", pa.int64())]
+    fields = [("slice", pa.int64()), ("doc_id", pa.int64()), ("learn", pa.bool_()),
+              ("words", pa.binary()), ("word", pa.binary()), ("number", pa.int32()), ("n", pa.int64())]
     names = [f for f, _ in fields]
 
     def rows(**columns: list) -> pa.RecordBatch:
@@ -84,14 +88,15 @@ def sliced_words(docs: DataFrame) -> DataFrame:
                     learned = learned[:len(numbers)]
                     yield from words()
                     numbers, learned, seen, at = _numbering(), np.zeros(0, np.int64), 0, at + 1
-            yield rows(slice=[s for s, _ in packed], doc_id=ids, words=[c.tobytes() for _, c in packed])
+            yield rows(slice=[s for s, _ in packed], doc_id=ids, learn=learn,
+                       words=[c.tobytes() for _, c in packed])
         if numbers:
             learned = learned[:len(numbers)]
             yield from words()
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "learn",
                        F.spark_partition_id().cast("long").alias("part")).mapInArrow(
-        run, "slice long, doc_id long, words binary, word binary, number int, n long")
+        run, "slice long, doc_id long, learn boolean, words binary, word binary, number int, n long")
 
 
 def _numbering() -> defaultdict:
@@ -101,128 +106,136 @@ def _numbering() -> defaultdict:
     return numbers
 
 
-def _contexts(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For 0, 1, ... symbols of context: the packed contexts of the symbols after the first edge.
+@dataclass(frozen=True)
+class Symbols:
+    """How often each symbol was learned, and the cells of the tree.
 
-    Sixteen bits hold a symbol, the latest in the lowest ones. Contexts that would reach
-    beyond the start of the text come as False in the second array.
+    Words are numbered by falling count, so the first number of each count tells them all.
     """
-    place, packed = np.arange(1, len(symbols)), np.zeros(len(symbols) - 1, np.int64)
-    for length in range(CONTEXT_SYMBOLS + 1):
-        if length:
-            packed = packed | np.roll(symbols, length)[1:] << (16 * (length - 1))
-        yield packed, place >= length
-
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """Kept contexts with their totals and numbers of followers, and the counts of next symbols."""
-
-    contexts: np.ndarray
-    totals: np.ndarray
-    followers: np.ndarray
-    nexts: np.ndarray
+    firsts: np.ndarray
     counts: np.ndarray
+    tokens: int
+    distinct: int
     alphabet: int
+    cells: int
+    part_tokens: int
+
+    def count(self, symbol: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.firsts, symbol, side="right") - 1]
 
-    def log10(self, symbols: np.ndarray) -> float:
-        """Log10 probability of the symbols of a text, from one edge to the other.
+    def parts(self, last: np.ndarray) -> np.ndarray:
+        """Over how many cells the contexts that end with a symbol are spread."""
+        return np.clip(-(-self.count(last) // self.part_tokens), 1, self.cells)
 
-        Each state is smoothed with the next shorter one, the last with equal shares.
-        """
-        p = np.full(len(symbols) - 1, 1 / self.alphabet)
-        for context, inside in _contexts(symbols):
-            at, kept = _find(self.contexts, context)
-            seen, known = _find(self.nexts, context << 16 | symbols[1:])
-            n = np.where(known, self.counts[seen], 0)
-            total, followers = self.totals[at], self.followers[at]
-            p = np.where(kept & inside, (n + followers * p) / (total + followers), p)
-        return float(np.log10(p).sum())
+    def cell(self, last: np.ndarray, part: np.ndarray) -> np.ndarray:
+        return (_mixed(last) + part) % self.cells
 
 
-def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-    return at, values[at] == wanted
+def _mixed(symbol: np.ndarray) -> np.ndarray:
+    return (symbol.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
 
 
-def grow_tree(nexts: np.ndarray, counts: np.ndarray, alphabet: int) -> SuffixTree:
-    """Keep the contexts that pass the divergence test; the empty one always stays.
+def places(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``older, last, next, text`` of each symbol after the first edge of its text.
 
-    ``nexts`` are contexts with their next symbol in the lowest 16 bits.
+    ``symbols`` are those of all texts in turn, without edges. ``older`` is 0 where it would
+    lie before the start of the text.
     """
-    if not len(nexts):
-        none = np.zeros(1)
-        return SuffixTree(none - 1, none, none + 1, none - 1, none, alphabet)
-    order = np.argsort(nexts)
-    nexts, n = nexts[order], counts[order].astype(np.float64)
-    contexts, first, own, followers = np.unique(
-        nexts >> 16, return_index=True, return_inverse=True, return_counts=True)
-    totals = np.add.reduceat(n, first)
-    shorter = np.zeros_like(contexts)
-    for length in range(1, CONTEXT_SYMBOLS):
-        shorter = np.where(contexts >> (16 * length) > 0, contexts & ((1 << 16 * length) - 1), shorter)
-    parent, _ = _find(contexts, shorter)
-    in_parent, _ = _find(nexts, shorter[own] << 16 | nexts & 0xFFFF)
-    p, q = n / totals[own], n[in_parent] / totals[parent[own]]
-    kept = (np.add.reduceat(p * np.log(p / q), first) >= MIN_DIVERGENCE) | (contexts == 0)
-    return SuffixTree(contexts[kept], totals[kept], followers[kept].astype(np.float64),
-                      nexts[kept[own]], n[kept[own]], alphabet)
-
-
-def learn_tree(docs: DataFrame, symbols: dict[bytes, int]) -> SuffixTree:
-    """Count the contexts of all texts to learn from; each task sums up its own first."""
+    text = np.repeat(np.arange(len(lengths)), lengths + 2)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(lengths + 2) - lengths - 2, lengths + 2)
+    spelled = np.full(len(text), EDGE, np.int64)
+    spelled[(nth > 0) & (nth <= lengths[text])] = symbols
+    at = np.flatnonzero(nth)
+    return np.where(nth[at] > 1, spelled[at - 2], 0), spelled[at - 1], spelled[at], text[at]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            found = [keys]
-            for text in batch.column(0).to_pylist():
-                coded = [symbols.get(w, RARE) for w in text.encode().lower().split()]
-                coded = np.array([EDGE, *coded, EDGE], np.int64)
-                found += [(c << 16 | coded[1:])[inside] for c, inside in _contexts(coded)]
-            weights = np.ones(sum(map(len, found)), np.int64)
-            weights[:len(keys)] = counts
-            keys, at = np.unique(np.concatenate(found), return_inverse=True)
-            counts = np.bincount(at, weights, len(keys)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["next", "n"])
-
-    texts = docs.where("learn").select(F.coalesce("text", F.lit("")))
-    counted = texts.mapInArrow(run, "next long, n long").groupBy("next").agg(F.sum("n").alias("n"))
-    # The alphabet bounds this table, whatever the size of the corpus.
-    rows = counted.toArrow()
-    return grow_tree(rows["next"].to_numpy(), rows["n"].to_numpy(), len(symbols) + 2)
-
-
-def score(docs: DataFrame) -> DataFrame:
+
+def _states(context: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Totals and numbers of followers of contexts, zero if not kept, and shares of next symbols.
+
+    Takes and returns a value for each pair of a context and a next symbol, ordered by
+    context; ``shorter`` is the share of that symbol after the next shorter context.
+    """
+    new = np.append(True, context[1:] != context[:-1])
+    first, own = np.flatnonzero(new), np.cumsum(new) - 1
+    total, followers = np.add.reduceat(n, first), np.add.reduceat((n > 0).astype(np.float64), first)
+    share = n / np.maximum(total, 1)[own]
+    ratio = np.where(n > 0, share, 1) / np.where(n > 0, shorter, 1)
+    kept = np.add.reduceat(share * np.log(ratio), first) >= MIN_DIVERGENCE
+    return (total * kept)[own], (followers * kept)[own], share
+
+
+def _smoothed(n: np.ndarray, total: np.ndarray, followers: np.ndarray, p: np.ndarray) -> np.ndarray:
+    return np.where(total > 0, (n + followers * p) / np.maximum(total + followers, 1), p)
+
+
+def log10_in_cell(older: np.ndarray, last: np.ndarray, following: np.ndarray, learn: np.ndarray,
+                  pairs: np.ndarray, pair_counts: np.ndarray, symbols: Symbols) -> np.ndarray:
+    """Log10 probability of the symbol at each place, given all places of the corpus in one cell.
+
+    Each state is smoothed with the next shorter one, the last with equal shares. ``pairs``
+    are symbols with the next one in the lower 32 bits, counted over the whole corpus, for
+    the symbols whose contexts are spread over several cells.
+    """
+    local = learn & (symbols.parts(last) == 1)
+    pair, of = np.unique(np.append(last << 32 | following, pairs), return_inverse=True)
+    n = np.bincount(of, np.append(local, pair_counts), len(pair))
+    single = symbols.count(pair & LOW_BITS)
+    tokens, seen = symbols.tokens, symbols.distinct
+    p = (single + seen / symbols.alphabet) / max(tokens + seen, 1) if tokens else 1 / symbols.alphabet
+    total, followers, share = _states(pair >> 32, n, single / max(tokens, 1))
+    p = _smoothed(n, total, followers, p)
+
+    # Pairs are numbered in order, so contexts of two symbols stay together.
+    longer, place = np.unique(older << 32 | of[:len(last)], return_inverse=True)
+    n, of = np.bincount(place, learn, len(longer)), longer & LOW_BITS
+    context = longer >> 32 << 32 | pair[of] >> 32
+    total, followers, _ = _states(context, n, share[of])
+    p = _smoothed(n, np.where(longer >> 32 > 0, total, 0), followers, p[of])
+    return np.log10(p)[place]
+
+
+def score(docs: DataFrame, cell_tokens: int = CELL_TOKENS) -> DataFrame:
     """Score each whole text of ``doc_id, text, learn`` after learning from rows where ``learn`` is true.
 
     ASCII letters are lowered; the tokens are the words between ASCII white space and
     one end per text. Returns ``doc_id``; ``n_tokens``; ``n_known``, the tokens seen in
     learning; ``train_tokens``, the number of tokens learned from; ``base_score``, the log10
     probability under counts with one added; and ``score`` under the model. Null and empty
-    texts consist of the end alone. Repeated rows are learned and scored each.
+    texts consist of the end alone. Repeated rows are learned and scored each. The size of
+    the tree's cells, ``cell_tokens``, does not change the result.
     """
     docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     cut = stored(sliced_words(docs), "words")
     words = cut.where("word IS NOT NULL").select("slice", "word", "number", "n")
     vocabulary = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    ends = docs.where("learn").count()
-    known = vocabulary.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    tokens, distinct = (known["n"] or 0) + ends, known["distinct"] + (ends > 0)
-    frequent = vocabulary.where(F.col("n") >= max(1, SYMBOL_SHARE * tokens)).select("word", "n").collect()
-    symbols = {bytes(r["word"]): i for i, r in enumerate(sorted(frequent), FIRST_WORD)}
-    tree = learn_tree(docs, symbols)
-    rare_tokens = tokens - ends - sum(r["n"] for r in frequent)
-    rare_words = distinct - (ends > 0) - len(frequent)
-
-    ids = docs.sparkSession.createDataFrame(
-        [(bytearray(w), i) for w, i in symbols.items()], "word binary, symbol long")
-    weighed = words.select("slice", "word", "number").join(vocabulary.join(
-        F.broadcast(ids), "word", "left"), "word").select(
-        F.col("slice").alias("of"), "number", "n", F.coalesce("symbol", F.lit(RARE)).alias("symbol"))
+    texts = cut.where("words IS NOT NULL").select("slice", "doc_id", "learn", "words")
+    ends, all_places = texts.agg(
+        F.count_if("learn"), F.sum(F.octet_length("words") / 4 + 1).cast("long")).first()
+    # Words per count: at most as many rows as the square root of twice the corpus.
+    sizes = sorted(((r["n"], r["words"]) for r in vocabulary.groupBy("n").agg(
+        F.count(F.lit(1)).alias("words")).collect()), reverse=True)
+    tokens = sum(n * w for n, w in sizes) + ends
+    distinct = sum(w for n, w in sizes if n) + (ends > 0)
+    frequent = [(n, w) for n, w in sizes if n >= MIN_COUNT]
+    own = sum(w for _, w in frequent)
+    rare_tokens = tokens - ends - sum(n * w for n, w in frequent)
+    rare_words = distinct - (ends > 0) - own
+    counts = np.array([0, ends, rare_tokens, *(n for n, _ in frequent)], np.int64)
+    symbols = Symbols(
+        np.cumsum([0, EDGE, RARE - EDGE, FIRST_WORD - RARE, *(w for _, w in frequent)])[:len(counts)],
+        counts, tokens, own + (rare_tokens > 0) + (ends > 0), own + 2,
+        cells=1 + (all_places or 0) // cell_tokens,
+        part_tokens=max(1, cell_tokens * tokens // (all_places or 1)))
+
+    numbered = assign_keys(
+        vocabulary.withColumn("falling", -F.col("n")), ["falling", "word"], RARE, "symbol")
+    weighed = words.select("slice", "word", "number").join(numbered, "word").select(
+        F.col("slice").alias("of"), "number", "n",
+        F.when(F.col("n") >= MIN_COUNT, F.col("symbol")).otherwise(RARE).alias("symbol"))
     end = (int(ends > 0), float(np.log10((ends + 1) / (tokens + distinct + 1))), 0.0)
 
-    def add_up(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
+    def spell(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
         n, symbol = np.zeros((2, len(values)), np.int64)
         n[values["number"]], symbol[values["number"]] = values["n"], values["symbol"]
         base = np.log10((n + 1) / (tokens + distinct + 1))
@@ -230,16 +243,63 @@ def score(docs: DataFrame) -> DataFrame:
         table = np.column_stack([n > 0, base, rare])
         coded = [np.frombuffer(w, np.uint32) for w in texts["words"]]
         sums = np.array([table[c].sum(axis=0) for c in coded]).reshape(-1, 3) + end
-        spelled = [tree.log10(np.concatenate([[EDGE], symbol[c], [EDGE]])) for c in coded]
-        return pd.DataFrame({
-            "doc_id": texts["doc_id"], "n_tokens": [len(c) + 1 for c in coded],
-            "n_known": sums[:, 0].astype(np.int64), "train_tokens": tokens,
-            "base_score": sums[:, 1], "score": sums[:, 2] + spelled})
-
-    texts = cut.where("words IS NOT NULL").select("slice", "doc_id", "words")
-    return texts.groupBy("slice").cogroup(weighed.groupBy("of")).applyInPandas(
-        add_up, "doc_id long, n_tokens long, n_known long, train_tokens long, "
-                "base_score double, score double")
+        lengths = np.array([len(c) for c in coded], np.int64)
+        whole = pd.DataFrame({
+            "slice": texts["slice"], "nth": np.arange(len(texts)), "doc_id": texts["doc_id"],
+            "n_tokens": lengths + 1, "n_known": sums[:, 0].astype(np.int64), "base_score": sums[:, 1],
+            "rare_score": sums[:, 2]})
+
+        older, last, following, text = places(symbol[np.concatenate(coded)], lengths)
+        learn = texts["learn"].to_numpy(bool)[text]
+        parts = symbols.parts(last)
+        cell = symbols.cell(last, _mixed(older) % parts)
+        pair, times = np.unique((last << 32 | following)[learn & (parts > 1)], return_counts=True)
+        order = np.argsort(cell << 32 | last)
+        packed = np.stack([older, last, following, text << 1 | learn], axis=1).astype("<u4")[order]
+        found, first = np.unique(cell[order], return_index=True)
+        cells = pd.DataFrame({
+            "slice": texts["slice"].iloc[0], "cell": found,
+            "places": [p.T.tobytes() for p in np.split(packed, first[1:])]})
+        return pd.concat([whole, cells, pd.DataFrame({"pair": pair, "n": times})]).reindex(
+            columns=names).astype({c: "Int64" for c in names if kinds[c] == "long"})
+
+    kinds = {"slice": "long", "nth": "long", "doc_id": "long", "n_tokens": "long", "n_known": "long",
+             "base_score": "double", "rare_score": "double", "cell": "long", "places": "binary",
+             "pair": "long", "n": "long"}
+    names = list(kinds)
+    spelled = stored(texts.groupBy("slice").cogroup(weighed.groupBy("of")).applyInPandas(
+        spell, ", ".join(f"{c} {k}" for c, k in kinds.items())), "places")
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            last = batch["pair"].to_numpy(np.int64) >> 32
+            parts = symbols.parts(last)
+            part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            yield batch.loc[batch.index.repeat(parts)].assign(
+                at=symbols.cell(np.repeat(last, parts), part))
+
+    pairs = spelled.where("pair IS NOT NULL").groupBy("pair").agg(F.sum("n").alias("n")).mapInPandas(
+        spread, "pair long, n long, at long")
+
+    def look_up(cells: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+        if cells.empty:
+            return pd.DataFrame({"slice": [], "nth": [], "log10": []})
+        blocks = [np.frombuffer(p, "<u4").reshape(4, -1) for p in cells["places"]]
+        of = np.repeat(np.arange(len(blocks)), [b.shape[1] for b in blocks])
+        older, last, following, text = np.concatenate(blocks, axis=1).astype(np.int64)
+        logs = log10_in_cell(older, last, following, text & 1 > 0, pairs["pair"].to_numpy(np.int64),
+                             pairs["n"].to_numpy(np.int64), symbols)
+        texts, at = np.unique(of << 32 | text >> 1, return_inverse=True)
+        return pd.DataFrame({"slice": cells["slice"].to_numpy()[texts >> 32], "nth": texts & LOW_BITS,
+                             "log10": np.bincount(at, logs)})
+
+    cells = spelled.where("places IS NOT NULL").select("cell", "slice", "places")
+    scored = cells.groupBy("cell").cogroup(pairs.groupBy("at")).applyInPandas(
+        look_up, "slice long, nth long, log10 double")
+    sums = scored.groupBy("slice", "nth").agg(F.sum("log10").alias("log10"))
+    return spelled.where("nth IS NOT NULL").join(sums, ["slice", "nth"]).select(
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
+        (F.col("rare_score") + F.col("log10")).alias("score"))
 
 
 def held_out() -> Column:

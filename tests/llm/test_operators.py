@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -139,6 +140,50 @@ def test_language_model_counts_and_order(spark, nothing):
     assert language_model.score(nothing.withColumn("learn", F.lit(True))).count() == 0
 
 
+def test_language_model_tells_seldom_words_apart(spark):
+    # Made-up words: each pair makes up less than a thousandth of the corpus.
+    told = [(i, f"a{i % 700} b{i % 700} c{i % 7}", True) for i in range(2100)] + [
+        (3000, "a5 b5 c5", False), (3001, "a5 b6 c6", False)]
+    got = {r.doc_id: r.score for r in language_model.score(
+        spark.createDataFrame(told, "doc_id long, text string, learn boolean")).collect()}
+    assert got[3000] > got[3001] + 1
+
+
+def test_language_model_equals_plain_suffix_tree(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{w}" for w in rng.zipf(1.6, rng.integers(0, 9)) if w < 99) for _ in range(150)]
+    frame = spark.createDataFrame([(i, t, i % 5 > 0) for i, t in enumerate(texts)],
+                                  "doc_id long, text string, learn boolean")
+    words = Counter(w for i, t in enumerate(texts) if i % 5 for w in t.split())
+    rare = sum(n == 1 for n in words.values())
+    coded = [["<>", *(w if words[w] > 1 else "?" for w in t.split()), "<>"] for t in texts]
+    tree = defaultdict(Counter)
+    for i, c in enumerate(coded):
+        for k in range(1, len(c)) if i % 5 else ():
+            for size in range(min(k, 2) + 1):
+                tree[tuple(c[k - size:k])][c[k]] += 1
+
+    def share(context, symbol):
+        return tree[context][symbol] / tree[context].total()
+
+    kept = {c for c in list(tree) if not c or sum(
+        share(c, s) * np.log(share(c, s) / share(c[1:], s)) for s in tree[c]) >= 0.01}
+    want = {}
+    for i, c in enumerate(coded):
+        want[i] = sum(np.log10((words[w] + 1) / (2 * rare + 1)) for w in texts[i].split() if words[w] < 2)
+        for k in range(1, len(c)):
+            p = 1 / (2 + sum(n > 1 for n in words.values()))
+            for context in (tuple(c[k - size:k]) for size in range(min(k, 2) + 1)):
+                if context in kept:
+                    n = tree[context]
+                    p = (n[c[k]] + len(n) * p) / (n.total() + len(n))
+            want[i] += np.log10(p)
+    # Small cells spread the contexts of frequent words over several of them.
+    for cell_tokens in (10**6, 40):
+        got = {r.doc_id: r.score for r in language_model.score(frame, cell_tokens).collect()}
+        assert got == pytest.approx(want)
+
+
 def test_personal_data_spans_and_mask(docs, nothing):
     # Invented contact data.
     text = "mail a.b@example.com ip 10.0.0.1 or 300.1.1.1 card 4111 1111 1111 1111 tel +1 (988) 555-2485."
