@@ -11,6 +11,7 @@ looks up its own place by its rank among the documents of its length.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -28,6 +29,9 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 # Words whose ids a task remembers (some 100 bytes each).
 REMEMBERED_WORDS = 200_000
+# Python counts these control characters as white space, the tokenizer does not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+BLANKS = re.compile(rf"[^\S{SEPARATORS}]+")
 
 
 class CapacityTree:
@@ -162,7 +166,8 @@ class WordIds:
     The tokenizer drops white space and never joins words, so a text's ids are
     those of its words in turn. A word of letters, perhaps with a full stop or
     comma behind it, goes straight to the merge model; any other takes the
-    tokenizer's whole path.
+    tokenizer's whole path, as does a text that holds one of the tokens added to
+    the model, such as the end of a text, since these may stand inside a word.
     """
 
     def __init__(self, path: str) -> None:
@@ -171,7 +176,7 @@ class WordIds:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.is_normal = unicodedata.is_normalized
@@ -197,6 +202,10 @@ class WordIds:
         return self._whole(word)
 
     def ids(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return self._whole(text)
+        if any(mark in text for mark in SEPARATORS):
+            return b"".join(self.words[w] for w in BLANKS.split(text) if w)
         return b"".join(map(self.words.__getitem__, text.split()))
 
 

@@ -58,6 +58,18 @@ def test_packing_places_all_ids_without_gaps(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_word_ids_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = tokenizer("word_bpe_49k.json")
+    plain, words = Tokenizer.from_file(path), packing.WordIds(path)
+    # Made-up texts with control characters and the tokenizer's own marks.
+    for text in ("one\x1ctwo", " a\x1d \x1e b\x1f\n", "\x1c", "one\x85two\xa0three\u2003four",
+                 "end<|endoftext|>Start", "a <|startoftext|> b\x1cc", "<|ENDOFTEXT|> <|endof text|>"):
+        assert np.frombuffer(words.ids(text), "<u4").tolist() == plain.encode(
+            text, add_special_tokens=False).ids
+
+
 def test_packing_plan_equals_best_fit_decreasing_one_by_one():
     rng = np.random.default_rng(1)
     for _ in range(50):
