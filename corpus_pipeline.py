@@ -21,10 +21,21 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Documents without an id count like any others, but one with an id is kept before them. Of
+    several rows with the smallest id, or of a group without ids, the first row stays.
+    A column named ``__row`` is reserved.
+    """
     prepare(spark)
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    # Stored, so that each row keeps its number.
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    kept = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(
+        F.min(order).alias("first")).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").drop("__row")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kerbstone.llm import (
     chat,
     embeddings,
@@ -121,6 +122,16 @@ def test_near_copies_of_odd_rows(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark, nothing):
+    # Made-up texts: a group with and one without ids, a repeated row, and single rows.
+    rows = [(None, "the cat sat"), (8, "the cat sat"), (5, "the cat sat"), (5, "the cat sat"),
+            (None, "a dog ran off"), (None, "a dog ran off"), (None, "no copy of this"), (5, "another one")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, frame, "").collect()]
+    assert sorted(got, key=str) == sorted([rows[2], rows[4], rows[6], rows[7]], key=str)
+    assert corpus_pipeline.drop_near_copies(spark, nothing, "").count() == 0
+
+
 def test_fingerprint_likeness(docs):
     half = " ".join(f"w{i}" for i in range(2000))
     frame = docs.limit(1).select(F.lit(half).alias("a"), F.lit(half + " " + half.upper()[::-1]).alias("b"))
