@@ -195,9 +195,12 @@ def assign_keys(
     start_after: int,
     name: str,
     partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Number the rows of ``new`` ``start_after + 1, + 2, ...`` in ascending ``order``.
 
+    The numbers are of type ``kind``; more than two thousand million need ``long``.
+
     ``order`` must be unique per row. The rows are range-partitioned and sorted,
     counted per partition, and each row gets its partition's offset plus its
     position in the partition: no single task sees all rows. The sorted data is
@@ -221,6 +224,6 @@ def assign_keys(
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     position = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
     keyed = ranged.join(F.broadcast(offsets), "__pid").withColumn(
-        name, (F.lit(start_after) + F.col("__offset") + position + 1).cast("int")
+        name, (F.lit(start_after) + F.col("__offset") + position + 1).cast(kind)
     )
     return keyed.drop("__pid", "__mid", "__offset")
