@@ -2,9 +2,10 @@
 
 The model is a probabilistic suffix tree over words. Its symbols are all words seen
 at least twice, one symbol for all rarer ones, and the edge of a text. The tree keeps a
-context of up to two symbols if it predicts the next one differently from the next shorter
-context, and a symbol is scored in the state of the longest kept suffix. A rarer word
-also pays for its own share among the rarer ones; all unknown words are one more.
+context of up to ``CONTEXT_SYMBOLS`` symbols if it predicts the next one differently from
+the next shorter context, and a symbol is scored in the state of the longest kept suffix.
+A rarer word also pays for its own share among the rarer ones; all unknown words are one
+more.
 
 Texts are cut into words once, in slices of some million words that are numbered
 within their slice. Only the distinct words of a slice travel to the corpus counts
@@ -33,6 +34,10 @@ SLICE_WORDS = 3_000_000
 WORDS_PER_BATCH = 50_000
 # Places in texts that one cell of the tree is meant for.
 CELL_TOKENS = 1_000_000
+# Places in texts that are packed for the cells at a time.
+PLACES_AT_ONCE = 1_000_000
+# Symbols in the longest contexts. Each further one costs four bytes for every word.
+CONTEXT_SYMBOLS = 3
 # A symbol of its own goes to words seen so often.
 MIN_COUNT = 2
 # Kullback-Leibler divergence, in nats, from the next shorter context.
@@ -137,39 +142,46 @@ def _mixed(symbol: np.ndarray) -> np.ndarray:
 
 
 def places(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``older, last, next, text`` of each symbol after the first edge of its text.
+    """The next symbol, its text and its context, the nearest symbol first, at each place.
 
-    ``symbols`` are those of all texts in turn, without edges. ``older`` is 0 where it would
-    lie before the start of the text.
+    ``symbols`` are those of all texts in turn, without edges; each text starts after one edge
+    and ends with another. A context symbol is 0 where it would lie before the start.
     """
     text = np.repeat(np.arange(len(lengths)), lengths + 2)
     nth = np.arange(len(text)) - np.repeat(np.cumsum(lengths + 2) - lengths - 2, lengths + 2)
     spelled = np.full(len(text), EDGE, np.int64)
     spelled[(nth > 0) & (nth <= lengths[text])] = symbols
     at = np.flatnonzero(nth)
-    return np.where(nth[at] > 1, spelled[at - 2], 0), spelled[at - 1], spelled[at], text[at]
+    context = [np.where(nth[at] >= back, spelled[at - back], 0) for back in range(1, CONTEXT_SYMBOLS + 1)]
+    return spelled[at], text[at], *context
 
 
-def _states(context: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, ...]:
+def _states(group: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, ...]:
     """Totals and numbers of followers of contexts, zero if not kept, and shares of next symbols.
 
     Takes and returns a value for each pair of a context and a next symbol, ordered by
-    context; ``shorter`` is the share of that symbol after the next shorter context.
+    ``group``, the number of the context; ``shorter`` is the share of that symbol after the
+    next shorter context.
     """
-    new = np.append(True, context[1:] != context[:-1])
-    first, own = np.flatnonzero(new), np.cumsum(new) - 1
+    first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
     total, followers = np.add.reduceat(n, first), np.add.reduceat((n > 0).astype(np.float64), first)
-    share = n / np.maximum(total, 1)[own]
+    share = n / np.maximum(total, 1)[group]
     ratio = np.where(n > 0, share, 1) / np.where(n > 0, shorter, 1)
     kept = np.add.reduceat(share * np.log(ratio), first) >= MIN_DIVERGENCE
-    return (total * kept)[own], (followers * kept)[own], share
+    return (total * kept)[group], (followers * kept)[group], share
+
+
+def _groups(*keys: np.ndarray) -> np.ndarray:
+    """Numbers of the runs of equal keys."""
+    new = np.append(False, np.logical_or.reduce([k[1:] != k[:-1] for k in keys]))
+    return np.cumsum(new)
 
 
 def _smoothed(n: np.ndarray, total: np.ndarray, followers: np.ndarray, p: np.ndarray) -> np.ndarray:
     return np.where(total > 0, (n + followers * p) / np.maximum(total + followers, 1), p)
 
 
-def log10_in_cell(older: np.ndarray, last: np.ndarray, following: np.ndarray, learn: np.ndarray,
+def log10_in_cell(following: np.ndarray, learn: np.ndarray, context: list[np.ndarray],
                   pairs: np.ndarray, pair_counts: np.ndarray, symbols: Symbols) -> np.ndarray:
     """Log10 probability of the symbol at each place, given all places of the corpus in one cell.
 
@@ -177,21 +189,25 @@ def log10_in_cell(older: np.ndarray, last: np.ndarray, following: np.ndarray, le
     are symbols with the next one in the lower 32 bits, counted over the whole corpus, for
     the symbols whose contexts are spread over several cells.
     """
+    last, *older = context
     local = learn & (symbols.parts(last) == 1)
     pair, of = np.unique(np.append(last << 32 | following, pairs), return_inverse=True)
     n = np.bincount(of, np.append(local, pair_counts), len(pair))
     single = symbols.count(pair & LOW_BITS)
     tokens, seen = symbols.tokens, symbols.distinct
     p = (single + seen / symbols.alphabet) / max(tokens + seen, 1) if tokens else 1 / symbols.alphabet
-    total, followers, share = _states(pair >> 32, n, single / max(tokens, 1))
-    p = _smoothed(n, total, followers, p)
-
-    # Pairs are numbered in order, so contexts of two symbols stay together.
-    longer, place = np.unique(older << 32 | of[:len(last)], return_inverse=True)
-    n, of = np.bincount(place, learn, len(longer)), longer & LOW_BITS
-    context = longer >> 32 << 32 | pair[of] >> 32
-    total, followers, _ = _states(context, n, share[of])
-    p = _smoothed(n, np.where(longer >> 32 > 0, total, 0), followers, p[of])
+    group = _groups(pair >> 32)
+    total, followers, share = _states(group, n, single / max(tokens, 1))
+    p, place = _smoothed(n, total, followers, p), of[:len(last)]
+
+    # Contexts with their next symbols are numbered in order, so those of one context stay
+    # together when an older symbol is put before them.
+    for symbol in older:
+        longer, place = np.unique(symbol << 32 | place, return_inverse=True)
+        n, of, symbol = np.bincount(place, learn, len(longer)), longer & LOW_BITS, longer >> 32
+        group = _groups(symbol, group[of])
+        total, followers, share = _states(group, n, share[of])
+        p = _smoothed(n, np.where(symbol > 0, total, 0), followers, p[of])
     return np.log10(p)[place]
 
 
@@ -236,41 +252,31 @@ def score(docs: DataFrame, cell_tokens: int = CELL_TOKENS) -> DataFrame:
     end = (int(ends > 0), float(np.log10((ends + 1) / (tokens + distinct + 1))), 0.0)
 
     def spell(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        n, symbol = np.zeros((2, len(values)), np.int64)
+        n, symbol = np.zeros(len(values), np.int64), np.zeros(len(values), np.uint32)
         n[values["number"]], symbol[values["number"]] = values["n"], values["symbol"]
         base = np.log10((n + 1) / (tokens + distinct + 1))
         rare = np.where(symbol == RARE, np.log10((n + 1) / (rare_tokens + rare_words + 1)), 0)
         table = np.column_stack([n > 0, base, rare])
         coded = [np.frombuffer(w, np.uint32) for w in texts["words"]]
         sums = np.array([table[c].sum(axis=0) for c in coded]).reshape(-1, 3) + end
-        lengths = np.array([len(c) for c in coded], np.int64)
-        whole = pd.DataFrame({
-            "slice": texts["slice"], "nth": np.arange(len(texts)), "doc_id": texts["doc_id"],
-            "n_tokens": lengths + 1, "n_known": sums[:, 0].astype(np.int64), "base_score": sums[:, 1],
-            "rare_score": sums[:, 2]})
-
-        older, last, following, text = places(symbol[np.concatenate(coded)], lengths)
-        learn = texts["learn"].to_numpy(bool)[text]
-        parts = symbols.parts(last)
-        cell = symbols.cell(last, _mixed(older) % parts)
-        pair, times = np.unique((last << 32 | following)[learn & (parts > 1)], return_counts=True)
-        order = np.argsort(cell << 32 | last)
-        packed = np.stack([older, last, following, text << 1 | learn], axis=1).astype("<u4")[order]
-        found, first = np.unique(cell[order], return_index=True)
-        cells = pd.DataFrame({
-            "slice": texts["slice"].iloc[0], "cell": found,
-            "places": [p.T.tobytes() for p in np.split(packed, first[1:])]})
-        return pd.concat([whole, cells, pd.DataFrame({"pair": pair, "n": times})]).reindex(
-            columns=names).astype({c: "Int64" for c in names if kinds[c] == "long"})
-
-    kinds = {"slice": "long", "nth": "long", "doc_id": "long", "n_tokens": "long", "n_known": "long",
-             "base_score": "double", "rare_score": "double", "cell": "long", "places": "binary",
-             "pair": "long", "n": "long"}
-    names = list(kinds)
+        return pd.DataFrame({
+            "slice": texts["slice"], "nth": np.arange(len(texts)), "doc_id": texts["doc_id"].astype("Int64"),
+            "learn": texts["learn"], "n_tokens": [len(c) + 1 for c in coded],
+            "n_known": sums[:, 0].astype(np.int64), "base_score": sums[:, 1], "rare_score": sums[:, 2],
+            "symbols": [symbol[c].tobytes() for c in coded]})
+
     spelled = stored(texts.groupBy("slice").cogroup(weighed.groupBy("of")).applyInPandas(
-        spell, ", ".join(f"{c} {k}" for c, k in kinds.items())), "places")
+        spell, "slice long, nth long, doc_id long, learn boolean, n_tokens long, n_known long, "
+               "base_score double, rare_score double, symbols binary"), "symbols")
+    texts = spelled.select("slice", "nth", "learn", "symbols")
+
+    def spread_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, learn, (following, text, last, *_) in _places_of(batches):
+            counted = learn[text] & (symbols.parts(last) > 1)
+            pair, n = np.unique((last << 32 | following)[counted], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
 
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             last = batch["pair"].to_numpy(np.int64) >> 32
             parts = symbols.parts(last)
@@ -278,30 +284,56 @@ def score(docs: DataFrame, cell_tokens: int = CELL_TOKENS) -> DataFrame:
             yield batch.loc[batch.index.repeat(parts)].assign(
                 at=symbols.cell(np.repeat(last, parts), part))
 
-    pairs = spelled.where("pair IS NOT NULL").groupBy("pair").agg(F.sum("n").alias("n")).mapInPandas(
-        spread, "pair long, n long, at long")
+    pairs = texts.mapInArrow(spread_pairs, "pair long, n long").groupBy("pair").agg(
+        F.sum("n").alias("n")).mapInPandas(to_parts, "pair long, n long, at long")
+
+    def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for at, nth, learn, (following, text, last, *older) in _places_of(batches):
+            cell = symbols.cell(last, _mixed(older[0]) % symbols.parts(last))
+            order = np.argsort(cell << 32 | last)
+            found, first = np.unique(cell[order], return_index=True)
+            packed = np.stack([following, nth[text] << 1 | learn[text], last, *older], axis=1).astype("<u4")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.array(np.full(len(found), at)),
+                 pa.array([p.T.tobytes() for p in np.split(packed[order], first[1:])], pa.binary())],
+                ["cell", "slice", "places"])
 
     def look_up(cells: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
         if cells.empty:
             return pd.DataFrame({"slice": [], "nth": [], "log10": []})
-        blocks = [np.frombuffer(p, "<u4").reshape(4, -1) for p in cells["places"]]
-        of = np.repeat(np.arange(len(blocks)), [b.shape[1] for b in blocks])
-        older, last, following, text = np.concatenate(blocks, axis=1).astype(np.int64)
-        logs = log10_in_cell(older, last, following, text & 1 > 0, pairs["pair"].to_numpy(np.int64),
+        blocks = [np.frombuffer(p, "<u4").reshape(2 + CONTEXT_SYMBOLS, -1) for p in cells["places"]]
+        slices, at = np.unique(cells["slice"], return_inverse=True)
+        of = np.repeat(at, [b.shape[1] for b in blocks])
+        following, text, *context = np.concatenate(blocks, axis=1).astype(np.int64)
+        logs = log10_in_cell(following, text & 1 > 0, context, pairs["pair"].to_numpy(np.int64),
                              pairs["n"].to_numpy(np.int64), symbols)
         texts, at = np.unique(of << 32 | text >> 1, return_inverse=True)
-        return pd.DataFrame({"slice": cells["slice"].to_numpy()[texts >> 32], "nth": texts & LOW_BITS,
+        return pd.DataFrame({"slice": slices[texts >> 32], "nth": texts & LOW_BITS,
                              "log10": np.bincount(at, logs)})
 
-    cells = spelled.where("places IS NOT NULL").select("cell", "slice", "places")
+    cells = texts.mapInArrow(to_cells, "cell long, slice long, places binary")
     scored = cells.groupBy("cell").cogroup(pairs.groupBy("at")).applyInPandas(
         look_up, "slice long, nth long, log10 double")
     sums = scored.groupBy("slice", "nth").agg(F.sum("log10").alias("log10"))
-    return spelled.where("nth IS NOT NULL").join(sums, ["slice", "nth"]).select(
+    return spelled.drop("symbols").join(sums, ["slice", "nth"]).select(
         "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
         (F.col("rare_score") + F.col("log10")).alias("score"))
 
 
+def _places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The slice, numbers and use of some texts at a time, and their places."""
+    for batch in batches:
+        of, nth, learn, packed = (batch.column(i) for i in range(4))
+        of, nth, learn = of.to_numpy(), nth.to_numpy(), learn.to_numpy(zero_copy_only=False)
+        coded = [np.frombuffer(w, np.uint32) for w in packed.to_pylist()]
+        lengths = np.array([len(c) for c in coded], np.int64)
+        part = _groups(of, np.cumsum(lengths + 1) // PLACES_AT_ONCE)
+        for texts in np.split(np.arange(len(of)), np.flatnonzero(np.diff(part)) + 1):
+            if len(texts):
+                some = np.concatenate([coded[i] for i in texts])
+                yield of[texts[0]], nth[texts], learn[texts], places(some, lengths[texts])
+
+
 def held_out() -> Column:
     """Whether a document is kept from learning: a seventh of all, by checksum of the id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2

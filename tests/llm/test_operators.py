@@ -183,7 +183,7 @@ def test_language_model_equals_plain_suffix_tree(spark):
     tree = defaultdict(Counter)
     for i, c in enumerate(coded):
         for k in range(1, len(c)) if i % 5 else ():
-            for size in range(min(k, 2) + 1):
+            for size in range(min(k, language_model.CONTEXT_SYMBOLS) + 1):
                 tree[tuple(c[k - size:k])][c[k]] += 1
 
     def share(context, symbol):
@@ -196,7 +196,7 @@ def test_language_model_equals_plain_suffix_tree(spark):
         want[i] = sum(np.log10((words[w] + 1) / (2 * rare + 1)) for w in texts[i].split() if words[w] < 2)
         for k in range(1, len(c)):
             p = 1 / (2 + sum(n > 1 for n in words.values()))
-            for context in (tuple(c[k - size:k]) for size in range(min(k, 2) + 1)):
+            for context in (tuple(c[k - size:k]) for size in range(min(k, language_model.CONTEXT_SYMBOLS) + 1)):
                 if context in kept:
                     n = tree[context]
                     p = (n[c[k]] + len(n) * p) / (n.total() + len(n))
