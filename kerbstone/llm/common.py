@@ -14,6 +14,7 @@ from kerbstone import session
 # Rows per Arrow batch: a task holds one batch of whole texts at a time.
 TEXTS_PER_BATCH = 1000
 HASH_SEED = 42
+DELETES_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -36,10 +37,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Cuts the lineage: later steps reread the files instead of repeating the work,
-    also after an executor is lost.
+    also after an executor is lost. What was shuffled for ``df`` is deleted once it is written.
     """
-    path = session.work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path, conf = session.work_dir(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(DELETES_SHUFFLED, "false")
+    conf.set(DELETES_SHUFFLED, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(DELETES_SHUFFLED, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

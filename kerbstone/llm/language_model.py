@@ -23,6 +23,7 @@ from itertools import batched
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -290,18 +291,18 @@ def score(docs: DataFrame, cell_tokens: int = CELL_TOKENS) -> DataFrame:
     def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, nth, learn, (following, text, last, *older) in _places_of(batches):
             cell = symbols.cell(last, _mixed(older[0]) % symbols.parts(last))
-            order = np.argsort(cell << 32 | last)
+            order = np.argsort(cell << 32 | last, kind="stable")
             found, first = np.unique(cell[order], return_index=True)
             packed = np.stack([following, nth[text] << 1 | learn[text], last, *older], axis=1).astype("<u4")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found), pa.array(np.full(len(found), at)),
-                 pa.array([p.T.tobytes() for p in np.split(packed[order], first[1:])], pa.binary())],
+                 pa.array(map(_pack, np.split(packed[order], first[1:])), pa.binary())],
                 ["cell", "slice", "places"])
 
     def look_up(cells: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
         if cells.empty:
             return pd.DataFrame({"slice": [], "nth": [], "log10": []})
-        blocks = [np.frombuffer(p, "<u4").reshape(2 + CONTEXT_SYMBOLS, -1) for p in cells["places"]]
+        blocks = [_unpack(p, 2 + CONTEXT_SYMBOLS) for p in cells["places"]]
         slices, at = np.unique(cells["slice"], return_inverse=True)
         of = np.repeat(at, [b.shape[1] for b in blocks])
         following, text, *context = np.concatenate(blocks, axis=1).astype(np.int64)
@@ -320,6 +321,17 @@ def score(docs: DataFrame, cell_tokens: int = CELL_TOKENS) -> DataFrame:
         (F.col("rare_score") + F.col("log10")).alias("score"))
 
 
+def _pack(rows: np.ndarray) -> bytes:
+    """Rows of 32-bit numbers, column by column, equal bytes side by side, compressed."""
+    planes = np.ascontiguousarray(rows.T).view(np.uint8).reshape(rows.shape[1], -1, 4)
+    return zstandard.compress(planes.transpose(0, 2, 1).tobytes(), 1)
+
+
+def _unpack(packed: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(columns, 4, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[..., 0]
+
+
 def _places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The slice, numbers and use of some texts at a time, and their places."""
     for batch in batches:
