@@ -226,7 +226,9 @@ def score(docs: DataFrame, cell_tokens: int = CELL_TOKENS) -> DataFrame:
     cut = stored(sliced_words(docs), "words")
     words = cut.where("word IS NOT NULL").select("slice", "word", "number", "n")
     vocabulary = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    texts = cut.where("words IS NOT NULL").select("slice", "doc_id", "learn", "words")
+    # As text, since pandas would round long ids beside null ones.
+    texts = cut.where("words IS NOT NULL").select(
+        "slice", F.col("doc_id").cast("string").alias("doc_id"), "learn", "words")
     ends, all_places = texts.agg(
         F.count_if("learn"), F.sum(F.octet_length("words") / 4 + 1).cast("long")).first()
     # Words per count: at most as many rows as the square root of twice the corpus.
@@ -261,13 +263,13 @@ def score(docs: DataFrame, cell_tokens: int = CELL_TOKENS) -> DataFrame:
         coded = [np.frombuffer(w, np.uint32) for w in texts["words"]]
         sums = np.array([table[c].sum(axis=0) for c in coded]).reshape(-1, 3) + end
         return pd.DataFrame({
-            "slice": texts["slice"], "nth": np.arange(len(texts)), "doc_id": texts["doc_id"].astype("Int64"),
+            "slice": texts["slice"], "nth": np.arange(len(texts)), "doc_id": texts["doc_id"],
             "learn": texts["learn"], "n_tokens": [len(c) + 1 for c in coded],
             "n_known": sums[:, 0].astype(np.int64), "base_score": sums[:, 1], "rare_score": sums[:, 2],
             "symbols": [symbol[c].tobytes() for c in coded]})
 
     spelled = stored(texts.groupBy("slice").cogroup(weighed.groupBy("of")).applyInPandas(
-        spell, "slice long, nth long, doc_id long, learn boolean, n_tokens long, n_known long, "
+        spell, "slice long, nth long, doc_id string, learn boolean, n_tokens long, n_known long, "
                "base_score double, rare_score double, symbols binary"), "symbols")
     texts = spelled.select("slice", "nth", "learn", "symbols")
 
@@ -301,7 +303,7 @@ def score(docs: DataFrame, cell_tokens: int = CELL_TOKENS) -> DataFrame:
 
     def look_up(cells: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
         if cells.empty:
-            return pd.DataFrame({"slice": [], "nth": [], "log10": []})
+            return pd.DataFrame({"slice": [], "texts": [], "sums": []})
         blocks = [_unpack(p, 2 + CONTEXT_SYMBOLS) for p in cells["places"]]
         slices, at = np.unique(cells["slice"], return_inverse=True)
         of = np.repeat(at, [b.shape[1] for b in blocks])
@@ -309,15 +311,23 @@ def score(docs: DataFrame, cell_tokens: int = CELL_TOKENS) -> DataFrame:
         logs = log10_in_cell(following, text & 1 > 0, context, pairs["pair"].to_numpy(np.int64),
                              pairs["n"].to_numpy(np.int64), symbols)
         texts, at = np.unique(of << 32 | text >> 1, return_inverse=True)
-        return pd.DataFrame({"slice": slices[texts >> 32], "nth": texts & LOW_BITS,
-                             "log10": np.bincount(at, logs)})
+        first = np.flatnonzero(np.diff(texts >> 32)) + 1
+        return pd.DataFrame({
+            "slice": slices, "texts": [t.astype("<u4").tobytes() for t in np.split(texts, first)],
+            "sums": [x.tobytes() for x in np.split(np.bincount(at, logs), first)]})
+
+    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+        texts, sums = b"".join(parts["texts"]), b"".join(parts["sums"])
+        total = np.bincount(np.frombuffer(texts, "<u4"), np.frombuffer(sums))
+        return pd.DataFrame({"slice": parts["slice"].iloc[0], "nth": np.arange(len(total)), "log10": total})
 
     cells = texts.mapInArrow(to_cells, "cell long, slice long, places binary")
-    scored = cells.groupBy("cell").cogroup(pairs.groupBy("at")).applyInPandas(
-        look_up, "slice long, nth long, log10 double")
-    sums = scored.groupBy("slice", "nth").agg(F.sum("log10").alias("log10"))
+    sums = cells.groupBy("cell").cogroup(pairs.groupBy("at")).applyInPandas(
+        look_up, "slice long, texts binary, sums binary").groupBy("slice").applyInPandas(
+        add_up, "slice long, nth long, log10 double")
     return spelled.drop("symbols").join(sums, ["slice", "nth"]).select(
-        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
+        F.col("doc_id").cast("long").alias("doc_id"), "n_tokens", "n_known",
+        F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
         (F.col("rare_score") + F.col("log10")).alias("score"))
 
 

@@ -163,6 +163,14 @@ def test_language_model_counts_and_order(spark, nothing):
     assert language_model.score(nothing.withColumn("learn", F.lit(True))).count() == 0
 
 
+def test_language_model_scores_rows_without_ids(spark):
+    big = (1 << 60) + 1
+    told = [(None, "one two", True), (big, "one two", None), (big, "one two", None)]
+    got = language_model.score(spark.createDataFrame(told, "doc_id long, text string, learn boolean")).collect()
+    assert sorted(str(r.doc_id) for r in got) == [str(big), str(big), "None"]
+    assert len({r.score for r in got}) == 1
+
+
 def test_language_model_tells_seldom_words_apart(spark):
     # Made-up words: each pair makes up less than a thousandth of the corpus.
     told = [(i, f"a{i % 700} b{i % 700} c{i % 7}", True) for i in range(2100)] + [
