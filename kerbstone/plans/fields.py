@@ -214,22 +214,6 @@ SELECT summons_number,
 FROM tickets
 """
 
-COMPOSE_ADDRESS_SQL = """
-SELECT summons_number,
-       coalesce(nullif(house_number, 'NaN') || ' ', '') || nullif(street_name, 'NaN')
-         AS violation_address
-FROM tickets
-"""
-
-FINE_BY_ZONE_SQL = """
-SELECT t.summons_number,
-       CASE WHEN p.flag_below_96th = '1' THEN CAST(v.fine_amount_96th_st_below AS INTEGER)
-            ELSE coalesce(CAST(v.fine_amount_other AS INTEGER), 0) END AS fine_amount
-FROM tickets t
-LEFT JOIN violation_codes v ON t.violation_code = v.violation_code
-LEFT JOIN precincts p ON t.violation_precinct = p.precinct_code
-"""
-
 LOOKUP_WITH_DEFAULT_SQL = """
 SELECT t.summons_number, t.violation_code,
        coalesce(CAST(v.violation_code AS INTEGER), 0) AS violation_key,
@@ -237,66 +221,6 @@ SELECT t.summons_number, t.violation_code,
 FROM tickets t LEFT JOIN violation_codes v ON t.violation_code = v.violation_code
 """
 
-CLOCK_CTE_SQL = """
-clock_raw AS (
-  SELECT DISTINCT {src} AS violation_time FROM tickets
-),
-clock_n AS (
-  SELECT violation_time, right(violation_time, 1) AS last,
-         TRY_CAST(left(regexp_replace(violation_time, '[a-zB-OQ-Z\\s.]', '0', 'g'),
-                       length(violation_time) - 1) AS INTEGER) AS n
-  FROM clock_raw
-),
-clock_hhmm AS (
-  SELECT violation_time,
-         CASE WHEN last = 'P' THEN CAST(n % 1200 + 1200 AS VARCHAR)
-              WHEN last = 'A' THEN lpad(CAST(n % 1200 AS VARCHAR), 4, '0')
-              WHEN regexp_matches(last, '^[0-9]$') THEN violation_time
-              ELSE '0000' END AS hhmm
-  FROM clock_n
-),
-clock AS (
-  SELECT violation_time,
-         CASE WHEN regexp_matches(left(hhmm, 2) || right(hhmm, 2), '^[0-9]{{4}}$')
-               AND TRY_CAST(left(hhmm, 2) AS INTEGER) <= 23
-               AND TRY_CAST(right(hhmm, 2) AS INTEGER) <= 59
-              THEN TRY_CAST(left(hhmm, 2) AS INTEGER) * 60 + TRY_CAST(right(hhmm, 2) AS INTEGER)
-         END AS time_key
-  FROM clock_hhmm
-)"""
-
-NORMALIZE_CLOCK_SQL = f"""
-WITH {CLOCK_CTE_SQL.format(src="coalesce(violation_time, 'NaN')")}
-SELECT violation_time, CAST(time_key AS INTEGER) AS time_key,
-       (time_key IS NULL) AS rejected
-FROM clock
-"""
-
-MAP_DISTINCT_TIMES_SQL = f"""
-WITH {CLOCK_CTE_SQL.format(src="violation_time")}
-SELECT t.summons_number, t.violation_time, CAST(c.time_key AS INTEGER) AS time_key
-FROM tickets t JOIN clock c ON t.violation_time = c.violation_time
-WHERE c.time_key IS NOT NULL
-"""
-
-EXPIRY_KEY_SQL = """TRY_CAST(replace(
-    left(replace({c}, '0E-8', '88880088.0'), length(replace({c}, '0E-8', '88880088.0')) - 2),
-    '88880088', '19000101') AS INTEGER)"""
-
-NORMALIZE_EXPIRY_SQL = f"""
-WITH keyed AS (
-  SELECT vehicle_expiration_date,
-         {EXPIRY_KEY_SQL.format(c="vehicle_expiration_date")} AS expiry_key
-  FROM (SELECT DISTINCT vehicle_expiration_date FROM tickets)
-)
-SELECT vehicle_expiration_date, expiry_key,
-       CASE WHEN regexp_matches(CAST(expiry_key AS VARCHAR), '^[0-9]{{8}}$')
-            THEN CAST(TRY_STRPTIME(CAST(expiry_key AS VARCHAR), '%Y%m%d') AS DATE) END
-         AS calendar_date,
-       (vehicle_expiration_date IS NOT NULL AND expiry_key IS NULL) AS rejected
-FROM keyed
-"""
-
 COLOR_TEXT_REVIEW_SQL = f"""
 WITH per AS (SELECT vehicle_color, count(*) AS tickets FROM tickets GROUP BY vehicle_color)
 SELECT vehicle_color, {COLOR_CASE_SQL.format(c="vehicle_color")} AS color_code,
@@ -305,15 +229,6 @@ SELECT vehicle_color, {COLOR_CASE_SQL.format(c="vehicle_color")} AS color_code,
 FROM per
 """
 
-MIDNIGHT_TIME_CAUSES_SQL = f"""
-WITH {CLOCK_CTE_SQL.format(src="coalesce(violation_time, 'NaN')")}
-SELECT CASE WHEN regexp_matches(right(c.violation_time, 1), '^[0-9AP]$') THEN 'midnight'
-            ELSE 'fallback' END AS cause,
-       CAST(count(*) AS BIGINT) AS tickets
-FROM tickets t JOIN clock c ON coalesce(t.violation_time, 'NaN') = c.violation_time
-WHERE c.time_key = 0 GROUP BY 1
-"""
-
 BODY_STYLE_DOMAIN_SQL = """
 WITH t AS (SELECT DISTINCT coalesce(vehicle_body_type, 'NaN') AS body_style FROM tickets),
      v AS (SELECT DISTINCT body_type AS body_style FROM vehicle_makes WHERE body_type IS NOT NULL)
