@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbstone import schemas, session
 from kerbstone.functions import cleanse
-from kerbstone.operators import profiling, quality
+from kerbstone.operators import paging, profiling, quality
 from kerbstone.operators import relational as rel
 from kerbstone.plans import corrections, fields, load, reports, runs, star, upsert
 from kerbstone.sources import landing, tables
@@ -347,15 +347,19 @@ PAGE_SIZE = 500_000
 
 def page_after_cursor(spark: SparkSession, folder: str) -> DataFrame:
     """The next extraction page: the smallest numbers above the cursor, in key order."""
-    t = tables.read_tickets(spark, folder)
-    return t.where(F.col("summons_number") > PAGE_AFTER).orderBy("summons_number").limit(PAGE_SIZE)
+    session.checkpoint_root(spark)
+    return paging.first_rows(tables.read_tickets(spark, folder), "summons_number", PAGE_SIZE, PAGE_AFTER)
+
+
+def extraction_page_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page of an extraction of all tickets, for three page sizes."""
+    session.checkpoint_root(spark)
+    return paging.page_plan(tables.read_tickets(spark, folder), "summons_number", [5000, 50_000, PAGE_SIZE])
 
 
 def read_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """All tickets above the cursor, read as parallel disjoint key ranges."""
-    t = tables.read_tickets(spark, folder)
-    bounds = landing.split_points(t, PAGE_AFTER, spark.sparkContext.defaultParallelism)
-    return landing.key_ranges(t, PAGE_AFTER, bounds)
+    return landing.key_ranges(tables.read_tickets(spark, folder), PAGE_AFTER)
 
 
 def since_high_water(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,6 +437,14 @@ def resume_extract_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_landing(spark, run.landing)
 
 
+def compact_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the first batch twice, as a plain rerun does, and the second once; then clean up."""
+    run = _run(spark, "compact")
+    for name in ("tickets", "tickets", "late_tickets"):
+        run.land(tables.read_tickets(spark, folder, name))
+    return landing.compact(spark, run.landing)
+
+
 def stage_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Land the tickets, then replace the staging table with the whole landing history."""
     run = _run(spark, "stage")

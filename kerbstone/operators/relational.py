@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import weakref
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,6 +77,13 @@ def lookup(
     return out.drop(*tmp, *[f"__take_{k}" for k in take])
 
 
+def join_null_safe(df: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, NULL equal to NULL; ``small`` is broadcast if its size allows."""
+    right = small.withColumnsRenamed({k: f"__ns_{k}" for k in keys})
+    match = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__ns_{k}")) for k in keys])
+    return df.join(sized_broadcast(right), match, how).drop(*[f"__ns_{k}" for k in keys])
+
+
 def map_distinct(
     df: DataFrame,
     inputs: Sequence[str],

@@ -3,7 +3,8 @@
 Extraction walks the ticket source in ascending key pages above a cursor. A
 page holds up to ``page_size`` tickets and always ends after the last copy of
 its highest number, so no run of equal numbers is ever split between pages and
-a restart from the landing's highest number neither loses nor doubles a row.
+a restart from the landing's highest number neither loses nor doubles a row. All
+pages are planned in one pass over the keys.
 Each page is one Spark write job; Spark's commit protocol publishes a job's
 files only when the job succeeds, so an interrupted page leaves nothing visible.
 """
@@ -16,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone import schemas
+from kerbstone import schemas, session
 from kerbstone.functions import cleanse
+from kerbstone.operators import paging
+from kerbstone.operators import relational as rel
 from kerbstone.sources import tickets as ticket_source
 
 KEY = schemas.TICKET_KEY
 DAY_PARTITION = "day_number"
+# About 150 MB of JSON.
+TICKETS_PER_FILE = 250_000
 
 
 def landed_rows(records: DataFrame, by_day: bool = False) -> DataFrame:
@@ -34,19 +39,23 @@ def landed_rows(records: DataFrame, by_day: bool = False) -> DataFrame:
     return out
 
 
-def write_landing(landed: DataFrame, path: str, partitions: Sequence[str]) -> None:
-    """Append landed rows as JSON Lines partitioned into folders by ``partitions``.
+def by_folder(landed: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Deal rows out so that each folder gets one file per ``TICKETS_PER_FILE`` tickets.
 
-    Rows are sorted by the partition columns within each task instead of being
-    shuffled by them, so a month holding a large share of the rows is still
-    written by many tasks.
+    A folder with more tickets is split by ticket number, so many tasks write a large month.
     """
-    (
-        landed.sortWithinPartitions(*partitions)
-        .write.mode("append")
-        .partitionBy(*partitions)
-        .json(path)
-    )
+    large = landed.groupBy(*partitions).agg(
+        F.ceil(F.count(F.lit(1)) / TICKETS_PER_FILE).alias("__files")).where("__files > 1")
+    sized = rel.join_null_safe(landed, large, partitions, "left").withColumn(
+        "__file", F.pmod(F.xxhash64(KEY), F.coalesce("__files", F.lit(1)))).drop("__files")
+    tasks = landed.sparkSession.sparkContext.defaultParallelism
+    return sized.repartition(tasks, *partitions, "__file").sortWithinPartitions(
+        *partitions, "__file").drop("__file")
+
+
+def write_landing(landed: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    """Append landed rows as JSON Lines partitioned into folders by ``partitions``."""
+    by_folder(landed, partitions).write.mode("append").partitionBy(*partitions).json(path)
 
 
 def landing_schema(by_day: bool = False) -> T.StructType:
@@ -72,34 +81,6 @@ def landing_high_water(spark: SparkSession, path: str) -> int | None:
     return landed.agg(F.max(KEY)).first()[0]
 
 
-def page_bound(source: DataFrame, after: int, page_size: int,
-               relative_error: float = 0.001) -> int | None:
-    """Highest number of the next page: the ``page_size``-th smallest key above ``after``.
-
-    Exact, without sorting every remaining key: approximate quantiles (whose rank
-    error is at most ``relative_error`` of the rows) bracket the wanted rank, an
-    exact count fixes the rank of the bracket's lower end, and only the keys
-    inside the bracket are sorted. Each step is a scan of the key column with the
-    cursor filter pushed down to the source.
-    """
-    above = source.where(F.col(KEY) > F.lit(after)).select(KEY)
-    stats = above.agg(F.count(F.lit(1)).alias("n"), F.max(KEY).alias("top")).first()
-    rows, top = stats["n"], stats["top"]
-    if rows == 0:
-        return None
-    if rows <= page_size:
-        return top
-    q = page_size / rows
-    margin = 2 * relative_error
-    low, high = above.approxQuantile(
-        KEY, [max(0.0, q - margin), min(1.0, q + margin)], relative_error
-    )
-    # Keys below ``low`` all come before the wanted rank; keys up to ``high`` reach it.
-    before = above.where(F.col(KEY) < F.lit(low)).count()
-    window = above.where(F.col(KEY).between(low, high))
-    return window.orderBy(KEY).limit(page_size - before).agg(F.max(KEY)).first()[0]
-
-
 def extract_land(
     source: DataFrame,
     landing: str,
@@ -110,23 +91,18 @@ def extract_land(
 ) -> list[int]:
     """Land every source row above ``after``, page by page; return the cursor after each page.
 
-    The loop ends at the first empty page, or after ``stop_after_pages`` pages
+    The loop ends when no rows are left, or after ``stop_after_pages`` pages
     (an interrupted run, to be finished by ``resume_extract``). Each page is
     selected with a key-range filter, which Parquet sources push down to skip
     row groups outside the range.
     """
     partitions = schemas.PARTITION_COLUMNS + ([DAY_PARTITION] if by_day else [])
-    cursors = []
-    cursor = after
-    while stop_after_pages is None or len(cursors) < stop_after_pages:
-        bound = page_bound(source, cursor, page_size)
-        if bound is None:
-            break
-        page = source.where((F.col(KEY) > F.lit(cursor)) & (F.col(KEY) <= F.lit(bound)))
+    plan = paging.page_plan(source, KEY, [page_size], after)
+    pages = [(p["after_number"], p["up_to_number"]) for p in plan.orderBy("page").collect()]
+    for low, high in pages[:stop_after_pages]:
+        page = source.where((F.col(KEY) > low) & (F.col(KEY) <= high))
         write_landing(landed_rows(page, by_day), landing, partitions)
-        cursor = bound
-        cursors.append(cursor)
-    return cursors
+    return [high for _, high in pages[:stop_after_pages]]
 
 
 def resume_extract(spark: SparkSession, source: DataFrame, landing: str,
@@ -148,31 +124,39 @@ def stage_tickets(spark: SparkSession, landing: str, staging: str) -> DataFrame:
     return spark.read.parquet(staging)
 
 
-def key_ranges(source: DataFrame, after: int, bounds: Sequence[int]) -> DataFrame:
-    """Rows above ``after`` read as disjoint ranges (after, b1], (b1, b2], ..., (bk, inf).
+def key_ranges(source: DataFrame, after: int, ranges: int | None = None) -> DataFrame:
+    """Rows above ``after``, each once, in disjoint ranges of numbers that are worked on in parallel.
 
-    Each range is its own pushed-down scan, so ranges are read in parallel by
-    separate tasks, and every row above the cursor is returned exactly once
-    whatever the split.
+    One scan with a pushed-down filter reads them; Spark chooses where ranges split.
     """
-    edges = sorted(b for b in set(bounds) if b > after)
-    lows = [after] + edges
-    highs = edges + [None]
-    out = None
-    for lo, hi in zip(lows, highs):
-        cond = F.col(KEY) > F.lit(lo)
-        if hi is not None:
-            cond = cond & (F.col(KEY) <= F.lit(hi))
-        part = source.where(cond)
-        out = part if out is None else out.unionByName(part)
-    return out
+    ranges = ranges or source.sparkSession.sparkContext.defaultParallelism
+    return source.where(F.col(KEY) > after).repartitionByRange(ranges, KEY)
+
 
+def compact(spark: SparkSession, path: str) -> DataFrame:
+    """Keep each distinct landed row once and merge small files, month by month.
 
-def split_points(source: DataFrame, after: int, ranges: int) -> list[int]:
-    """Range boundaries that split the keys above ``after`` into about equal parts."""
-    above = source.where(F.col(KEY) > F.lit(after))
-    qs = [i / ranges for i in range(1, ranges)]
-    return [int(v) for v in above.approxQuantile(KEY, qs, 0.01)] if qs else []
+    Only months that hold copies or more files than they need are written anew, from a
+    copy in the work folder, so a second run writes nothing. Returns ``year_number,
+    month_number, rows_before, rows_after`` for every month.
+    """
+    months = schemas.PARTITION_COLUMNS
+    landed = read_landing(spark, path)
+    before = landed.groupBy(*months).agg(
+        F.count(F.lit(1)).alias("rows_before"), F.count_distinct("_metadata.file_path").alias("files"))
+    copy = session.work_dir(spark, "compact")
+    landed.distinct().write.parquet(copy)
+    kept = spark.read.schema(landed.schema).parquet(copy)
+    after = kept.groupBy(*months).agg(F.count(F.lit(1)).alias("rows_after"))
+    found = rel.join_null_safe(before, after, months).select(
+        *months, "rows_before", "rows_after", "files").checkpoint(eager=True)
+    stale = found.where((F.col("rows_before") > F.col("rows_after"))
+                        | (F.col("files") > F.ceil(F.col("rows_after") / TICKETS_PER_FILE)))
+    if stale.limit(1).count():
+        rows = rel.join_null_safe(kept, stale.select(*months), months, "left_semi")
+        by_folder(rows, months).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(*months).json(path)
+    return found.drop("files")
 
 
 def landed_sql(with_post_code: bool = True) -> str:

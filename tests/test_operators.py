@@ -1,12 +1,13 @@
 """Operator laws, each checked against a brute-force version on rows the test builds."""
 
+import random
 import uuid
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from kerbstone import schemas, session
-from kerbstone.operators import profiling, quality
+from kerbstone.operators import paging, profiling, quality
 from kerbstone.operators import relational as rel
 from kerbstone.plans import corrections, upsert
 from kerbstone.sources import landing
@@ -108,8 +109,8 @@ def test_key_ranges_do_not_depend_on_the_split(spark):
     rows = [{"summons_number": k} for k in [5, 7, 7, 9, 12, 12, 12, 20, 31]]
     df = tickets_df(spark, rows)
     expected = Counter(r["summons_number"] for r in rows if r["summons_number"] > 6)
-    for bounds in ([], [7], [7, 12], [1, 9, 10, 30, 40]):
-        got = Counter(r[0] for r in landing.key_ranges(df, 6, bounds).collect())
+    for ranges in (1, 3, 20):
+        got = Counter(r[0] for r in landing.key_ranges(df, 6, ranges).collect())
         assert got == expected
 
 
@@ -175,15 +176,36 @@ def test_approx_profile_within_five_percent(spark, sf001):
         assert abs(r["approx_distinct"] - distinct) <= 0.05 * distinct
 
 
-def test_page_bound_is_the_exact_nth_key(spark):
-    import random
-
+def test_pages_equal_a_plain_sort(spark):
     rng = random.Random(7)
-    keys = [rng.randrange(1, 5000) for _ in range(4000)] + [2500] * 300
-    df = tickets_df(spark, [{"summons_number": k} for k in keys])
-    ordered = sorted(keys)
-    for after, n in [(0, 1), (0, 1000), (100, 2222), (2400, 50), (0, 4300), (0, 9999),
-                     (4999, 10)]:
-        above = [k for k in ordered if k > after]
-        want = (above[n - 1] if len(above) >= n else above[-1]) if above else None
-        assert landing.page_bound(df, after, n) == want, (after, n)
+    keys = sorted([rng.randrange(1, 5000) for _ in range(4000)] + [2500] * 300)
+    df = spark.createDataFrame([(k,) for k in rng.sample(keys, len(keys))], "k long")
+    for after, sizes in [(0, [1000, 50, 5000]), (2400, [7]), (5000, [10])]:
+        above = [k for k in keys if k > after]
+        want = []
+        for n in sizes:
+            bounds = sorted({*above[n - 1::n], *above[-1:]})
+            want += [(n, i, low, high, sum(low < k <= high for k in above))
+                     for i, (low, high) in enumerate(zip([after, *bounds], bounds), 1)]
+        assert sorted(map(tuple, paging.page_plan(df, "k", sizes, after).collect())) == sorted(want)
+    for after, n in [(0, 1), (2400, 200), (4000, 9999), (6000, 5)]:
+        assert [r[0] for r in paging.first_rows(df, "k", n, after).collect()] == [k for k in keys if k > after][:n]
+
+
+def test_compaction_keeps_each_row_once(spark):
+    # Made-up tickets: copies, versions that differ in one field, empty against missing text.
+    path = scratch(spark, "doubled")
+    rows = [{"summons_number": n, "issue_date": d and f"{d}T00:00:00.000", "plate_id": p}
+            for n, d, p in [(1, "2020-08-01", "A"), (1, "2020-08-01", ""), (1, "2020-08-01", None),
+                            (2, "2020-08-02", "A"), (3, None, "A"), (4, "2021-01-01", "A")]]
+    for batch in (rows, rows, rows[4:5] * 2):
+        landing.extract_land(tickets_df(spark, batch), path, page_size=4)
+    landed = {tuple(r) for r in landing.read_landing(spark, path).collect()}
+    got = sorted(map(tuple, landing.compact(spark, path).collect()), key=str)
+    assert got == [(2020, 8, 8, 4), (2021, 1, 2, 1), (None, None, 4, 1)]
+    after = landing.read_landing(spark, path)
+    assert Counter(map(tuple, after.collect())) == Counter(landed)
+    files = {r[0] for r in after.select("_metadata.file_path").collect()}
+    assert len(files) == 3
+    assert all(r.rows_before == r.rows_after for r in landing.compact(spark, path).collect())
+    assert {r[0] for r in landing.read_landing(spark, path).select("_metadata.file_path").collect()} == files
