@@ -16,7 +16,7 @@ from kerbstone import schemas, session
 from kerbstone.functions import cleanse
 from kerbstone.operators import paging, profiling, quality
 from kerbstone.operators import relational as rel
-from kerbstone.plans import corrections, fields, load, reports, runs, star, upsert
+from kerbstone.plans import corrections, fields, load, nightly, reports, runs, star, upsert
 from kerbstone.sources import landing, tables
 from kerbstone.sources import tickets as ticket_source
 
@@ -437,14 +437,6 @@ def resume_extract_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_landing(spark, run.landing)
 
 
-def compact_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the first batch twice, as a plain rerun does, and the second once; then clean up."""
-    run = _run(spark, "compact")
-    for name in ("tickets", "tickets", "late_tickets"):
-        run.land(tables.read_tickets(spark, folder, name))
-    return landing.compact(spark, run.landing)
-
-
 def stage_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Land the tickets, then replace the staging table with the whole landing history."""
     run = _run(spark, "stage")
@@ -505,6 +497,14 @@ def incremental_load_second_batch(spark: SparkSession, folder: str) -> DataFrame
     return sb.added
 
 
+def nightly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the first batch, then only the second batch's newer tickets; report each issue day."""
+    run = _run(spark, "nightly")
+    lookups = tables.read_lookups(spark, folder)
+    runs.full_load(run, tables.read_tickets(spark, folder), lookups)
+    return nightly.load_night(run, tables.read_tickets(spark, folder, "late_tickets"), lookups).days
+
+
 def batch_counts_check(spark: SparkSession, folder: str) -> DataFrame:
     return runs.batch_counts(_run(spark, "batch"), tables.read_tickets(spark, folder),
                              tables.read_tickets(spark, folder, "late_tickets"),

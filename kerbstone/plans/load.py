@@ -127,31 +127,15 @@ class UnreadableTickets(ValueError):
     """Staged tickets that the fact cannot hold, found by a strict load."""
 
 
-def load_star(staged: DataFrame, lookups: Lookups, warehouse: Warehouse,
-              strict: bool = False) -> LoadResult:
-    """Run one whole load of ``staged`` tickets into ``warehouse`` and audit the result.
-
-    Failed checks are reported in the audit and never stop the load. Duplicate
-    lookup codes stop it before anything is written, and so does an unreadable
-    ticket if the load is ``strict``; otherwise such tickets go to the rejects.
-    """
-    spark = warehouse.spark
-    duplicates = lookup_key_check(lookups)
-    if duplicates.limit(1).count() > 0:
-        found = [tuple(r) for r in duplicates.limit(10).collect()]
+def check_lookups(lookups: Lookups) -> None:
+    """Stop before anything is written if a lookup code would multiply fact rows."""
+    found = [tuple(r) for r in lookup_key_check(lookups).limit(10).collect()]
+    if found:
         raise ValueError(f"duplicate lookup codes would multiply fact rows: {found}")
 
-    reasoned = star.with_reject_reason(staged)
-    if strict:
-        found = [tuple(r) for r in star.fact_rejects(staged, reasoned).limit(10).collect()]
-        if found:
-            raise UnreadableTickets(f"tickets that cannot be loaded: {found}")
-
-    vehicles = warehouse.read("dim_vehicle")
-    seed = rel.seed_if_empty(vehicles, star.vehicle_seed(spark))
-    if seed.limit(1).count() > 0:
-        warehouse.write("dim_vehicle", seed, "append")
 
+def refresh_dimensions(lookups: Lookups, warehouse: Warehouse) -> None:
+    """Replace the five dimensions that follow their lookups."""
     warehouse.write("dim_registrationstate",
                     star.dim_registrationstate(lookups.registration_states), "overwrite")
     warehouse.write("dim_violation", star.dim_violation(lookups.violation_codes), "overwrite")
@@ -159,6 +143,12 @@ def load_star(staged: DataFrame, lookups: Lookups, warehouse: Warehouse,
     warehouse.write("dim_precinct", star.dim_precinct(lookups.precincts), "overwrite")
     warehouse.write("dim_issuingagency", star.dim_issuingagency(lookups.agencies), "overwrite")
 
+
+def add_members(staged: DataFrame, lookups: Lookups, warehouse: Warehouse) -> None:
+    """Add the vehicles, times and dates that ``staged`` brings; existing keys stay."""
+    seed = rel.seed_if_empty(warehouse.read("dim_vehicle"), star.vehicle_seed(warehouse.spark))
+    if seed.limit(1).count() > 0:
+        warehouse.write("dim_vehicle", seed, "append")
     new_vehicles = star.dim_vehicle_new(lookups.vehicle_makes, staged,
                                         warehouse.read("dim_vehicle"))
     warehouse.write("dim_vehicle", new_vehicles, "append")
@@ -167,18 +157,43 @@ def load_star(staged: DataFrame, lookups: Lookups, warehouse: Warehouse,
     new_dates = star.dim_date(staged, warehouse.read("dim_date")).checkpoint(eager=True)
     warehouse.write("dim_date", new_dates, "append")
 
-    fact = warehouse.read("fact_parkingviolation")
-    before = fact.count()
-    # Loaded tickets leave before any lookup; ranges of keys keep the fact's files apart.
+
+def append_facts(staged: DataFrame, reasoned: DataFrame, lookups: Lookups,
+                 warehouse: Warehouse) -> None:
+    """Append accepted tickets whose number the fact lacks.
+
+    Loaded tickets leave before any lookup; ranges of keys keep the fact's files apart.
+    """
+    loaded = warehouse.read("fact_parkingviolation").select(
+        F.col("parking_violation_key").alias(schemas.TICKET_KEY))
     fresh = rel.new_rows_by_range(
-        reasoned, fact.select(F.col("parking_violation_key").alias(schemas.TICKET_KEY)),
-        schemas.TICKET_KEY, keys=staged).repartitionByRange(schemas.TICKET_KEY)
+        reasoned, loaded, schemas.TICKET_KEY, keys=staged).repartitionByRange(schemas.TICKET_KEY)
     rows = star.fact_rows(staged, lookups.precincts, lookups.violation_codes,
                           warehouse.read("dim_borough"), warehouse.read("dim_vehicle"),
                           reasoned=fresh)
     warehouse.write("fact_parkingviolation", rows, "append")
-    after = warehouse.read("fact_parkingviolation").count()
 
+
+def load_star(staged: DataFrame, lookups: Lookups, warehouse: Warehouse,
+              strict: bool = False) -> LoadResult:
+    """Run one whole load of ``staged`` tickets into ``warehouse`` and audit the result.
+
+    Failed checks are reported in the audit and never stop the load. Duplicate
+    lookup codes stop it before anything is written, and so does an unreadable
+    ticket if the load is ``strict``; otherwise such tickets go to the rejects.
+    """
+    check_lookups(lookups)
+    reasoned = star.with_reject_reason(staged)
+    if strict:
+        found = [tuple(r) for r in star.fact_rejects(staged, reasoned).limit(10).collect()]
+        if found:
+            raise UnreadableTickets(f"tickets that cannot be loaded: {found}")
+
+    refresh_dimensions(lookups, warehouse)
+    add_members(staged, lookups, warehouse)
+    before = warehouse.read("fact_parkingviolation").count()
+    append_facts(staged, reasoned, lookups, warehouse)
+    after = warehouse.read("fact_parkingviolation").count()
     warehouse.write("fact_rejects", star.fact_rejects(staged, reasoned), "overwrite")
 
     audit = audit_star(warehouse.star(), staged).checkpoint(eager=True)

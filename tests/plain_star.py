@@ -72,6 +72,7 @@ class PlainStar:
 
     def __init__(self, folder: str) -> None:
         self.tickets = rows_of(folder, "tickets")
+        self.late = rows_of(folder, "late_tickets")
         self.violations = {r["violation_code"]: r for r in rows_of(folder, "violation_codes")}
         self.precincts = {r["precinct_code"]: r for r in rows_of(folder, "precincts")}
         first: dict[str, int] = {}
