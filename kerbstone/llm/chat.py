@@ -5,9 +5,9 @@ one string in order, where each attachment is a numbered placeholder; what the
 placeholder refers to and how many tokens it expands to is recorded beside the text.
 All of it is plain DataFrame functions.
 
-A turn reads ``###role###text</turn>``. Backslashes, number signs and what looks like
-an end of turn or a placeholder are escaped inside roles and texts, so the turns can
-always be read back.
+A turn reads ``###role###text</turn>``. Every backslash, number sign, slash and bar is escaped
+inside roles and texts, so no text, nor several texts side by side, can form a mark, and
+the turns can always be read back.
 """
 
 from __future__ import annotations
@@ -25,9 +25,7 @@ DOCUMENT_TOKENS_PER_PAGE = 1024
 
 
 def escape(text: Column) -> Column:
-    for plain, safe in (("\\", "\\\\"), ("#", "\\#"), ("</turn>", "<\\/turn>"), ("<|", "<\\|")):
-        text = F.replace(text, F.lit(plain), F.lit(safe))
-    return text
+    return F.regexp_replace(text, r"([\\#/|])", r"\\$1")
 
 
 def unescape(text: Column) -> Column:

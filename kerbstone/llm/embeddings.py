@@ -132,12 +132,15 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     Returns one row per vector: ``vec_id``; ``n_links``, the other vectors linked
     directly; ``component_id``, the smallest vec_id reachable over links; and ``kept``, true for
     that one. Vectors without a direction or label have no links. Equal vectors are one class
-    and are not compared with each other. Rows that repeat a vec_id are vectors of their own.
+    and are not compared with each other. Rows that repeat a vec_id are vectors of their own,
+    and so are rows without one; a component of only such rows has no id and keeps none.
     """
     rows = vectors.select("vec_id", "label", F.when(
         F.col("label").isNotNull() & usable(), F.col("embedding").cast("array<double>")).alias("vector"))
+    # Storing the classes fixes their numbers.
     classes = stored(rows.where("vector IS NOT NULL").groupBy("label", "vector").agg(
-        F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
+        F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")).withColumn(
+        "id", F.monotonically_increasing_id()), "vectors")
     likely = collisions(project(classes), window_of(min_cosine)).where(
         F.col("n") >= needed_collisions(min_cosine))
     a, b = (classes.select(F.col("id").alias(k), F.col("vector").alias(f"vector_{k}"),
@@ -147,14 +150,17 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         "a", "b", "copies_a", "copies_b"), "vector-links")
     linked = links.select(F.col("a").alias("id"), F.col("copies_b").alias("n")).union(
         links.select("b", "copies_a")).groupBy("id").agg(F.sum("n").alias("linked"))
-    found = classes.join(linked, "id", "left").join(
-        components(links.select("a", "b")).withColumnRenamed("node", "id"), "id", "left").select(
+    members = stored(components(links.select("a", "b")).withColumnRenamed("node", "id").join(
+        classes.select("id", "first"), "id"), "vector-members")
+    named = members.select("id", "component").join(
+        members.groupBy("component").agg(F.min("first").alias("name")), "component")
+    found = classes.join(linked, "id", "left").join(named, "id", "left").select(
         "label", "vector", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"))
+        F.coalesce("name", "first").alias("component_id"))
     return rows.join(found, ["label", "vector"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
-        "kept", F.col("vec_id") == F.col("component_id"))
+        "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
 
 
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 A fingerprint keeps every shingle hash below a fixed fraction of the hash range.
 Whether a shingle is kept depends on nothing but the shingle, so fingerprints of
-texts of very different length compare shingle by shingle, and the fingerprint
-of joined texts is the union of theirs.
+texts of very different length compare shingle by shingle, and the hashes of two
+fingerprints together are those of all shingles of both texts. A text too short to have
+a hash below the fraction gets a marked fingerprint, which only tells it from other
+such texts.
 """
 
 from __future__ import annotations
@@ -20,18 +22,19 @@ from kerbstone.llm.common import BoundedCache, shingle_hashes
 
 SHINGLE_WORDS = 5
 KEPT_FRACTION = 1 / 4
+SHORT = "~"
 
 
 def fingerprint(text: str) -> str:
     """The kept shingle hashes of ``text`` in ascending order, 16 hex digits each, space-joined.
 
-    A text whose hashes all lie above the threshold keeps its smallest one, so that
-    only texts without words have an empty fingerprint.
+    If all hashes of a text lie above the threshold, the result is ``SHORT`` and the smallest
+    of them, so that only texts without words have an empty fingerprint.
     """
     hashes = np.unique(shingle_hashes(text, SHINGLE_WORDS))
-    kept = max(1, int(np.searchsorted(hashes, np.uint64(int(KEPT_FRACTION * 2**64)))))
-    digits = hashes[:kept].astype(">u8").tobytes().hex(" ", 8)
-    return digits
+    kept = int(np.searchsorted(hashes, np.uint64(int(KEPT_FRACTION * 2**64))))
+    mark = SHORT if len(hashes) and not kept else ""
+    return mark + hashes[:kept or 1].astype(">u8").tobytes().hex(" ", 8)
 
 
 def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -60,8 +63,10 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 def likeness(a: str, b: str) -> Column:
     """The share of the smaller fingerprint's hashes that the other one holds, 0 to 1.
 
-    It estimates how much of the smaller text the larger one contains. Two empty
-    fingerprints are alike; an empty one and another are not.
+    It estimates how much of the smaller text the larger one contains. Equal fingerprints
+    are alike, also empty ones. A text that is too short for a hash below the threshold
+    cannot be found in a longer one this way: its likeness to any other fingerprint is 0,
+    which then says nothing about the texts.
     """
     x, y = F.split(a, " "), F.split(b, " ")
     shared = F.size(F.array_intersect(x, y)) / F.least(F.size(x), F.size(y))

@@ -1,6 +1,7 @@
 """Web archives: deterministic sharded WARC files from a table of pages, and back.
 
-Records are sorted by page and cut into shards of even size. Each task writes its shard
+Records are sorted by page and cut into shards of even size, exactly, wherever the page
+numbers lie. Each task writes its shard
 as files that are closed when their compressed size reaches a limit, first under
 temporary names. A manifest then lists the files of the attempts that succeeded, and
 only those get their final names, so a repeated or lost task leaves nothing behind
@@ -19,17 +20,18 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone import session
 from kerbstone.llm.common import read_table, stored
+from kerbstone.operators.paging import running_totals
 from kerbstone.operators.relational import sized_broadcast
 
 REVISIT_BYTES = 1000
-SHARD_BYTES = 64 << 20
-FILE_BYTES = 256 << 20
-BINS_PER_SHARD = 64
+# Pages of a shard before compression, and a file after it: a shard makes several files.
+SHARD_BYTES = 128 << 20
+FILE_BYTES = 8 << 20
 # Up to so many digests, 100 bytes each, are sent to every executor; more are joined by a shuffle.
 BROADCAST_DIGESTS = 500_000
 DATE = "1970-01-01T00:00:00Z"
@@ -77,6 +79,14 @@ def with_responses(pages: DataFrame) -> DataFrame:
         F.when(F.col("response") != F.col("page_id"), F.col("response")).alias("refers_to"))
 
 
+def _last_start(starts: list[int], value: Column) -> Column:
+    """The place of the last of the ascending ``starts`` that is not above ``value``, by halving."""
+    steps = [1 << i for i in reversed(range(len(starts).bit_length()))]
+    known = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>")
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(-1), lambda at, step: F.when(
+        F.get(known, at + step) <= value, at + step).otherwise(at))
+
+
 def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
                    file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write ``page_id, url, html`` as WARC files into a new ``folder``; return its manifest.
@@ -85,20 +95,14 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     Rows that repeat a page_id are records of their own; rows with a null page_id are refused.
     """
     spark = pages.sparkSession
+    if pages.where("page_id IS NULL").limit(1).count():
+        raise ValueError("pages without page_id cannot be archived")
     size = F.coalesce(F.octet_length("html"), F.lit(0)) + 500
-    low, high, total = pages.agg(F.min("page_id"), F.max("page_id"), F.sum(size)).first()
-    shards = max(1, -(-(total or 0) // shard_bytes))
-    width = ((high or 0) - (low or 0)) // (shards * BINS_PER_SHARD) + 1
-    bins = F.floor((F.col("page_id") - (low or 0)) / width).cast("int")
-    # One row per bin, so the window sees a table of fixed size per shard.
-    filled = pages.groupBy(bins.alias("bin")).agg(F.sum(size).alias("bytes"))
-    before = F.coalesce(F.sum("bytes").over(
-        Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    shard_of = filled.select("bin", F.floor(before / shard_bytes).cast("int").alias("shard"))
-    placed = with_responses(pages).withColumn("bin", bins).join(F.broadcast(shard_of), "bin").select(
-        "page_id", "url", "html", "refers_to", "shard")
-    ordered = placed.repartitionById(int(shards) + 1, "shard").sortWithinPartitions(
-        "shard", "page_id", "url", "html")
+    shard = F.floor((F.col("upto") - F.col("total")) / shard_bytes)
+    starts = [r[0] for r in running_totals(pages, "page_id", size).groupBy(shard.alias("shard")).agg(
+        F.min("page_id").alias("first")).orderBy("shard").select("first").collect()]
+    ordered = with_responses(pages).withColumn("shard", _last_start(starts, F.col("page_id"))).repartitionById(
+        max(1, len(starts)), "shard").sortWithinPartitions("page_id", "url", "html")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)

@@ -140,6 +140,21 @@ def test_fingerprint_likeness(docs):
     assert sketches.fingerprint("") == "" and sketches.fingerprint("A b") == sketches.fingerprint("a  B")
 
 
+def test_fingerprints_of_texts_too_short_to_compare(docs):
+    short = [t for t in (f"made up text {i}" for i in range(40)) if sketches.fingerprint(t).startswith("~")]
+    assert 20 < len(short) < 40 and len(set(map(sketches.fingerprint, short))) == len(short)
+    long = " ".join(short)
+    frame = docs.limit(1).select(F.lit(short[0]).alias("a"), F.lit(long).alias("b"), F.lit(short[0]).alias("c"))
+    marked = sketches.add_fingerprints(frame, {"a": "x", "b": "y", "c": "z"})
+    assert tuple(marked.select(sketches.likeness("x", "y"), sketches.likeness("x", "z")).first()) == (0, 1)
+    # Hashes of both texts together are those of all their shingles.
+    one, two = (" ".join(f"{k}{i}" for i in range(99)) for k in "ab")
+    kept = [set(sketches.fingerprint(t).split()) for t in (one, two, one + " " + two)]
+    bridge = " ".join([*one.split()[-4:], *two.split()[:4]])
+    extra = set() if sketches.fingerprint(bridge).startswith("~") else set(sketches.fingerprint(bridge).split())
+    assert kept[0] | kept[1] | extra == kept[2]
+
+
 def test_quality_learns_from_labels_alone(spark, nothing):
     rows = [(i, ("plain words of prose " if i % 2 else "### $$$ !! ") * (1 + i % 5)) for i in range(60)]
     texts = spark.createDataFrame([*rows, (60, None)], "doc_id long, text string")
@@ -250,6 +265,30 @@ def test_archives_round_trip(spark):
     assert rows[1].payload_digest == hashlib.sha1(body.encode()).hexdigest()
 
 
+def test_archive_shards_are_even_and_files_roll(spark):
+    from kerbstone import session
+
+    # Made-up pages of random text, which compresses by about half, and one far page number.
+    rng = np.random.default_rng(6)
+    pages = spark.createDataFrame(
+        [(i if i else 1 << 60, "u", rng.bytes(3000).hex()) for i in range(400)],
+        "page_id long, url string, html string")
+    shard = 400 * 6500 // 8
+    folder = session.work_dir(spark, "archive-test")
+    files = warc.write_archives(pages, folder, shard, shard * warc.FILE_BYTES // warc.SHARD_BYTES).collect()
+    shards = Counter()
+    for f in files:
+        shards[f.file.split("-")[1]] += f.records
+    assert len(shards) == 8 and max(shards.values()) <= 51 and len(files) >= 3 * len(shards)
+    got = warc.read_archives(spark, folder).select("page_id").collect()
+    assert sorted(r[0] for r in got) == [*range(1, 400), 1 << 60]
+    with pytest.raises(ValueError):
+        warc.write_archives(pages.union(pages.limit(1).withColumn("page_id", F.lit(None))), folder + "-null")
+    empty = session.work_dir(spark, "archive-test")
+    assert warc.write_archives(pages.where("false"), empty).agg(F.sum("records")).first()[0] in (None, 0)
+    assert warc.read_archives(spark, empty).count() == 0
+
+
 def test_chat_parts_and_reversible_turns(spark):
     # Invented turns; the second imitates the template's own marks.
     fields = ",".join(f"{k}:{t}" for k, t in chat.PART_FIELDS.items())
@@ -268,6 +307,35 @@ def test_chat_parts_and_reversible_turns(spark):
     assert [tuple(t) for t in got[2].turns] == [("", "")]
 
 
+def test_marks_split_over_parts_and_odd_chats(spark, nothing):
+    # Invented turns whose parts form the template's marks only side by side.
+    fields = ",".join(f"{k}:{t}" for k, t in chat.PART_FIELDS.items())
+    pieces_ = ["</tu", "rn>", "#", "##", "<", "|image:1|", ">", "\\", "</turn>"]
+    rows = [(1, 0, "user", [("text", p, None, None, None, None, None) for p in pieces_])]
+    chats = chat.format_chats(spark.createDataFrame(
+        rows, f"conv_id long, turn long, role string, parts array<struct<{fields}>>"))
+    got = chats.select(chat.read_turns(F.col("formatted"))).first()[0]
+    assert [tuple(t) for t in got] == [("user", "".join(pieces_))]
+    told = [(1, 1, "user", "x"), (1, 1, "user", "x"), (2, 0, "assistant", LONG), (3, None, None, None)]
+    turns = spark.createDataFrame(told, "conv_id long, turn long, role string, text string").withColumn(
+        "parts", F.lit("other"))
+    got = {r.conv_id: r for r in chat.chat_digests(turns).collect()}
+    assert {c: (r.n_turns, r.loss_chars) for c, r in got.items()} == {1: (2, 0), 2: (1, len(LONG)), 3: (1, 0)}
+    assert got[1].turns_sha256 == hashlib.sha256(b"user\nx\nuser\nx\n").hexdigest()
+    assert chat.chat_digests(turns.where("false")).count() == 0
+
+
+def test_embedding_rows_with_repeated_or_missing_ids(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [0.01, 1.0], 0), (None, [1.0, 0.01], 0),
+            (None, [-1.0, 0.0], 0), (4, [-1.0, 0.01], 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").withColumn(
+        "component", F.lit("other"))
+    got = sorted((tuple(r) for r in embeddings.near_duplicates(frame).collect()), key=str)
+    assert got == sorted([(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 1, 1, False),
+                          (None, 0, None, False), (4, 0, 4, True)], key=str)
+    assert embeddings.near_duplicates(frame.where("false")).count() == 0
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = np.repeat(rng.normal(size=(30, 16)), 6, axis=0)
