@@ -39,7 +39,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Cuts the lineage: later steps reread the files instead of repeating the work,
     also after an executor is lost. What was shuffled for ``df`` is deleted once it is written.
     """
-    path, conf = session.work_dir(df.sparkSession, purpose), df.sparkSession.conf
+    return stored_at(df, session.work_dir(df.sparkSession, purpose))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """``stored`` in a folder of the caller's choice, who can ``discard`` it later."""
+    conf = df.sparkSession.conf
     before = conf.get(DELETES_SHUFFLED, "false")
     conf.set(DELETES_SHUFFLED, "true")
     try:
@@ -49,6 +54,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made with ``stored_at`` and no longer needs."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shingle_hashes(text: str, words_each: int) -> np.ndarray:
     """XXH64 of every run of ``words_each`` words, joined by spaces, in order and with repeats.
 

@@ -27,7 +27,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.llm.common import read_table, stored
+from kerbstone import session
+from kerbstone.llm.common import discard, read_table, stored, stored_at
 from kerbstone.operators.relational import assign_keys
 
 SLICE_WORDS = 3_000_000
@@ -223,9 +224,11 @@ def score(docs: DataFrame, cell_tokens: int = CELL_TOKENS) -> DataFrame:
     the tree's cells, ``cell_tokens``, does not change the result.
     """
     docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    cut = stored(sliced_words(docs), "words")
+    spark = docs.sparkSession
+    cut_folder, vocabulary_folder = (session.work_dir(spark, n) for n in ("words", "vocabulary"))
+    cut = stored_at(sliced_words(docs), cut_folder)
     words = cut.where("word IS NOT NULL").select("slice", "word", "number", "n")
-    vocabulary = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    vocabulary = stored_at(words.groupBy("word").agg(F.sum("n").alias("n")), vocabulary_folder)
     # As text, since pandas would round long ids beside null ones.
     texts = cut.where("words IS NOT NULL").select(
         "slice", F.col("doc_id").cast("string").alias("doc_id"), "learn", "words")
@@ -248,10 +251,11 @@ def score(docs: DataFrame, cell_tokens: int = CELL_TOKENS) -> DataFrame:
         part_tokens=max(1, cell_tokens * tokens // (all_places or 1)))
 
     numbered = assign_keys(
-        vocabulary.withColumn("falling", -F.col("n")), ["falling", "word"], RARE, "symbol")
-    weighed = words.select("slice", "word", "number").join(numbered, "word").select(
-        F.col("slice").alias("of"), "number", "n",
-        F.when(F.col("n") >= MIN_COUNT, F.col("symbol")).otherwise(RARE).alias("symbol"))
+        vocabulary.where(F.col("n") >= MIN_COUNT).select("word", (-F.col("n")).alias("falling")),
+        ["falling", "word"], RARE, "symbol").select("word", (-F.col("falling")).alias("n"), "symbol")
+    rare = vocabulary.where(F.col("n") < MIN_COUNT).withColumn("symbol", F.lit(RARE))
+    weighed = words.select("slice", "word", "number").join(numbered.unionByName(rare), "word").select(
+        F.col("slice").alias("of"), "number", "n", "symbol")
     end = (int(ends > 0), float(np.log10((ends + 1) / (tokens + distinct + 1))), 0.0)
 
     def spell(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
@@ -271,6 +275,9 @@ def score(docs: DataFrame, cell_tokens: int = CELL_TOKENS) -> DataFrame:
     spelled = stored(texts.groupBy("slice").cogroup(weighed.groupBy("of")).applyInPandas(
         spell, "slice long, nth long, doc_id string, learn boolean, n_tokens long, n_known long, "
                "base_score double, rare_score double, symbols binary"), "symbols")
+    # Words are spelled as symbols from here on.
+    discard(spark, cut_folder)
+    discard(spark, vocabulary_folder)
     texts = spelled.select("slice", "nth", "learn", "symbols")
 
     def spread_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
