@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbstone import schemas, session
 from kerbstone.functions import cleanse
-from kerbstone.operators import paging, profiling, quality
+from kerbstone.operators import dependencies, paging, profiling, quality
 from kerbstone.operators import relational as rel
 from kerbstone.plans import corrections, fields, load, nightly, reports, runs, star, upsert
 from kerbstone.sources import landing, tables
@@ -118,6 +118,13 @@ def unmatched_lookup_codes(spark: SparkSession, folder: str) -> DataFrame:
                                    lookups.violation_codes)
 
 
+def reporting_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the summary table behind all common groupings, and read it back."""
+    path = session.work_dir(spark, "cube")
+    reports.reporting_cube(plain_star(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def wide_ticket_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the star as one readable table, and read it back."""
     wide = reports.wide_tickets(built_star(spark, folder))
@@ -323,6 +330,20 @@ def approx_fine_quantiles(spark: SparkSession, folder: str) -> DataFrame:
              F.col("__q")[2].cast("int").alias("p99"))
 
 
+def composite_candidate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest sets of raw ticket columns that identify a row."""
+    session.configure(spark)
+    session.checkpoint_root(spark)
+    return dependencies.smallest_keys(tables.read_tickets(spark, folder))
+
+
+def candidate_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ticket columns that follow from a code column and so belong in its dimension."""
+    session.configure(spark)
+    session.checkpoint_root(spark)
+    return dependencies.dependent_columns(tables.read_tickets(spark, folder))
+
+
 def approx_top_plates(spark: SparkSession, folder: str) -> DataFrame:
     hits = profiling.heavy_hitters(tables.read_tickets(spark, folder), "plate_id", 0.001)
     return hits.select("plate_id", F.col("n").cast("long").alias("approx_tickets"))
@@ -497,6 +518,15 @@ def incremental_load_second_batch(spark: SparkSession, folder: str) -> DataFrame
     return sb.added
 
 
+def locate_load_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket numbers that staging and fact hold on different numbers of rows after two batches."""
+    run = _run(spark, "locate")
+    sb = runs.second_batch(run, tables.read_tickets(spark, folder), tables.read_tickets(spark, folder, "late_tickets"),
+                           tables.read_lookups(spark, folder))
+    return quality.count_differences(sb.staged, run.warehouse.read("fact_parkingviolation"), "summons_number",
+                                     ("staged_rows", "fact_rows"))
+
+
 def nightly_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the first batch, then only the second batch's newer tickets; report each issue day."""
     run = _run(spark, "nightly")

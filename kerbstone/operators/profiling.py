@@ -2,21 +2,14 @@
 
 Exact profiles unpivot every column to (column, value) pairs and count them with
 a partial aggregate before the shuffle; approximate ones use HyperLogLog++
-(``approx_count_distinct``), Greenwald-Khanna quantiles (``percentile_approx``)
-and a per-partition heavy-hitter pass, none of which shuffles distinct values.
+(``approx_count_distinct``), which shuffles no values.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators import relational as rel
-
 
 def _value_counts(df: DataFrame) -> DataFrame:
     """(column_name, value, n) for every column and distinct value, NULL included."""
@@ -86,33 +79,12 @@ def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return _ordered(out, df.columns)
 
 
-def _local_heavy(column: str, fraction: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts.update(pdf[column].dropna().value_counts().to_dict())
-        keep = [k for k, n in counts.items() if n >= fraction * rows]
-        yield pd.DataFrame({column: pd.Series(keep, dtype="object")})
-    return run
-
-
 def heavy_hitters(df: DataFrame, column: str, fraction: float) -> DataFrame:
     """Values of ``column`` on at least ``fraction`` of all rows, with their row counts.
 
-    A value that holds ``fraction`` of all rows holds at least that fraction of
-    some partition's rows, so each partition proposes its locally frequent
-    values (at most ``1 / fraction`` of them); only those candidates are then
-    counted exactly, through a size-checked broadcast semi-join. The counts are
-    exact and no partition's distinct values are shuffled.
+    Rows are counted per value within each task before they are shuffled, so a very
+    frequent value travels as one row per task.
     """
-    candidates = df.select(column).mapInPandas(
-        _local_heavy(column, fraction), f"{column} string"
-    ).distinct()
     total = df.count()
-    counted = (
-        df.join(rel.sized_broadcast(candidates), column, "left_semi")
-        .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    )
-    return counted.where(F.col("n") >= F.lit(fraction * total))
+    return df.where(F.col(column).isNotNull()).groupBy(column).agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(fraction * total))

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.operators import relational as rel
+
 
 @dataclass(frozen=True)
 class Reference:
@@ -85,6 +87,25 @@ def count_match(check: str, description: str, left: DataFrame, right: DataFrame)
     )
 
 
+def count_differences(left: DataFrame, right: DataFrame, key: str,
+                      names: tuple[str, str], block: int = 1 << 12) -> DataFrame:
+    """Keys that ``left`` and ``right`` hold on different numbers of rows, with both numbers.
+
+    Both tables are first summed up over blocks of neighbouring keys, by row count and by a sum
+    of key hashes, which do not depend on order. Only blocks that differ are then
+    counted key by key, so two tables that agree nearly everywhere shuffle next to nothing.
+    """
+    sides = left.select(key, F.lit(1).alias("a"), F.lit(0).alias("b")).unionByName(
+        right.select(key, F.lit(0).alias("a"), F.lit(1).alias("b"))).withColumn("block", F.floor(F.col(key) / block))
+    mark = F.xxhash64(key).cast("decimal(38,0)")
+    blocks = sides.groupBy("block").agg(
+        F.sum(F.col("a") - F.col("b")).alias("rows"), F.sum(mark * (F.col("a") - F.col("b"))).alias("marks")).where(
+        "rows <> 0 OR marks <> 0").select("block").checkpoint(eager=True)
+    counted = sides.join(rel.sized_broadcast(blocks), "block", "left_semi").groupBy(key).agg(
+        F.sum("a").alias(names[0]), F.sum("b").alias(names[1]))
+    return counted.where(F.col(names[0]) != F.col(names[1]))
+
+
 def audit(count_checks: DataFrame, orphan_rows: DataFrame,
           references: Sequence[Reference]) -> DataFrame:
     """One row per check: expected and actual counts, and whether they agree.

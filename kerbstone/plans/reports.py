@@ -293,6 +293,29 @@ def revenue_by_precinct_month(star: Star) -> DataFrame:
           F.sum("total_fines").cast("long").alias("total_fines"))
 
 
+CUBE_COLUMNS = ["borough_key", "violation_key", "issuing_agency_key", "issue_month"]
+
+
+def reporting_cube(star: Star) -> DataFrame:
+    """Tickets, fines and distinct plates for every combination of four groupings.
+
+    Tickets are first added up per plate and combination, and only these sums are
+    repeated for the 16 groupings. ``grouped_by`` names the columns of a row's grouping;
+    the others are NULL in it.
+    """
+    month = F.floor(F.col("issue_date_key") / 100).cast("int")
+    per_plate = star["fact_parkingviolation"].withColumn("issue_month", month).groupBy(
+        *CUBE_COLUMNS, "plate_id").agg(F.count(F.lit(1)).alias("n"), F.sum("fine_amount").alias("fines"))
+    # The highest bit of grouping_id stands for the first column; it is set if the column is left out.
+    used = [F.when(F.col("left_out").bitwiseAND(1 << i) == 0, F.lit(c))
+            for i, c in zip(reversed(range(len(CUBE_COLUMNS))), CUBE_COLUMNS)]
+    return per_plate.cube(*CUBE_COLUMNS).agg(
+        F.grouping_id().alias("left_out"), F.sum("n").cast("long").alias("tickets"),
+        F.coalesce(F.sum("fines"), F.lit(0)).cast("long").alias("total_fines"),
+        F.count_distinct("plate_id").alias("plates")).select(
+        F.concat_ws(",", *used).alias("grouped_by"), *CUBE_COLUMNS, "tickets", "total_fines", "plates")
+
+
 UNKNOWN_MEMBERS = [
     ("borough_key", "0"), ("violation_key", "0"), ("vehicle_key", "0"),
     ("violation_precinct_key", "0"), ("issuer_precinct_key", "0"),

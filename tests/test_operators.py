@@ -209,3 +209,14 @@ def test_compaction_keeps_each_row_once(spark):
     assert len(files) == 3
     assert all(r.rows_before == r.rows_after for r in landing.compact(spark, path).collect())
     assert {r[0] for r in landing.read_landing(spark, path).select("_metadata.file_path").collect()} == files
+
+
+def test_count_differences_equal_plain_counts(spark):
+    rng = random.Random(3)
+    left = [rng.randrange(60_000) for _ in range(3000)]
+    # Two numbers change places within a block, and one moves to another block.
+    right = [*left[5:], left[0] + 1, left[0], left[1] + 9000, 7, 7]
+    sides = [spark.createDataFrame([(k,) for k in keys], "k long") for keys in (left, right)]
+    a, b = Counter(left), Counter(right)
+    got = quality.count_differences(*sides, "k", ("a", "b")).collect()
+    assert sorted(map(tuple, got)) == sorted((k, a[k], b[k]) for k in a | b if a[k] != b[k])

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,3 +163,16 @@ def test_unknown_members(star, plain):
     counts = {c: sum(r[c] == v for r in plain.fact) for c, v in unknown.items()}
     counts["vehicle_key"] = counts.pop("vehicle")
     assert got == {c: (n, pytest.approx(n / len(plain.fact))) for c, n in counts.items()}
+
+
+def test_reporting_cube(star, plain):
+    want = {}
+    for size in range(5):
+        for columns in combinations(reports.CUBE_COLUMNS, size):
+            def values(r):
+                row = {**r, "issue_month": r["issue_date_key"] // 100}
+                return (",".join(columns), *[row[c] if c in columns else None for c in reports.CUBE_COLUMNS])
+
+            want |= grouped(plain, values, fines, lambda g: len({r["plate_id"] for r in g} - {None}))
+    got = reports.reporting_cube(star).collect()
+    assert {tuple(r)[:5]: tuple(r)[5:] for r in got} == want and len(got) == len(want)
