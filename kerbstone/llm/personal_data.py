@@ -38,11 +38,23 @@ LOOSE_PHONE = re.compile(r"[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}")
 # What follows the local part of an address such as "name (at) domain (dot) com".
 SPELLED_DOMAIN = re.compile(r"[ (\[]{1,2}at[ )\]]{1,2}[A-Za-z0-9-]{1,63}[ (\[]{1,2}dot[ )\]]{1,2}"
                             r"[A-Za-z]{2,12}")
-LOCAL_CHARS = 64
-
-# Frequent top-level domains, area codes that are not in use, and words that announce personal data.
-TOP_DOMAINS = frozenset("com org net edu gov info io de fr es it uk eu ca au ch at nl".split())
-UNUSED_AREAS = re.compile(r"\(?(?:[01]|.11)")
+# Four groups of four digits with other separators than a card number has.
+LOOSE_CARD = re.compile(r"(?<![0-9])[0-9]{4}(?:[ ._/-]{1,2}[0-9]{4}){3}(?![0-9])")
+# An address written so that no program takes it for one, such as "10[.]0[.]0[.]1".
+LOOSE_IP = re.compile(r"(?<![0-9])[0-9]{1,3}(?:(?: ?[(\[]\.[)\]] ?| dot )[0-9]{1,3}){3}(?![0-9])")
+
+# Generic top-level domains; any two letters may be a country's.
+TOP_DOMAINS = frozenset(
+    "com org net edu gov mil int info biz name pro aero coop museum jobs mobi travel tel cat asia post "
+    "app blog cloud club design dev digital email global group live media news online page shop site "
+    "space store studio team tech today website wiki work world xyz".split())
+# First digits of card numbers, by network: Visa, Mastercard, Discover, UnionPay, JCB, Maestro.
+CARD_ISSUERS = re.compile(r"4|5[0-5]|2[2-7]|6011|64[4-9]|65|62|35|5[678]|6[37]")
+# Area codes and exchanges that are not in use.
+UNUSED_AREAS = re.compile(r"\(?(?:[01]|.11|.9|37|96)|\(?...\)?[ .-][01]")
+# First numbers of networks that no host on the internet has.
+UNUSED_NETWORKS = frozenset([0, *range(240, 256)])
+# Words that announce personal data, and marks and words that announce other numbers.
 CUES = re.compile(r"\b(?:e-?mail|mail|contact|write|tel|phone|call|fax|mobile|cell|card|visa|"
                   r"mastercard|host|server|address)\b", re.I)
 NO_CUES = re.compile(r"(?:[=#$/_]|\b(?:no|id|isbn|version|order|item|page|part)\b)[^\w]*$", re.I)
@@ -107,9 +119,11 @@ def loose(text: str, taken: list[Span]) -> list[Span]:
     """Looser candidates that overlap no span in ``taken``, nor each other."""
     found = [("phone", m.start() - text.endswith("(", 0, m.start()), m.end())
              for m in LOOSE_PHONE.finditer(text)]
+    found += [("card", *m.span()) for m in LOOSE_CARD.finditer(text)]
+    found += [("ip", *m.span()) for m in LOOSE_IP.finditer(text)]
     for match in SPELLED_DOMAIN.finditer(text) if "dot" in text else ():
         start = match.start()
-        while start > max(0, match.start() - LOCAL_CHARS) and text[start - 1] in LOCAL_PART:
+        while start > 0 and text[start - 1] in LOCAL_PART:
             start -= 1
         if start < match.start():
             found.append(("email", start, match.end()))
@@ -128,13 +142,18 @@ def votes(text: str, span: Span) -> tuple[int, ...]:
     around = text[start - 1:start] + text[end:end + 1]
     shape = int(not any(c.isalnum() or c in "_-" for c in around))
     if kind == "email":
-        listed = int(re.split(r"[^A-Za-z0-9]+", body)[-1].lower() in TOP_DOMAINS)
+        ending = re.split(r"[^A-Za-z0-9]+", body)[-1].lower()
+        listed = int(ending in TOP_DOMAINS or len(ending) == 2)
         spelled = int("@" in body or body.count("(") + body.count("[") >= 2)
     elif kind == "phone":
         listed = int(body[0] == "+" or not UNUSED_AREAS.match(body))
         spelled = int(body[0] in "+(" or len(set(re.sub("[0-9]", "", body))) == 1)
+    elif kind == "card":
+        digits = re.sub("[^0-9]", "", body)
+        listed, spelled = int(bool(CARD_ISSUERS.match(digits))), int(luhn(digits))
     else:
-        listed, spelled = -1, 1
+        parts = [int(p[-4:]) for p in re.findall("[0-9]+", body)]
+        listed, spelled = int(parts[0] not in UNUSED_NETWORKS), int(max(parts) <= 255)
     context = 1 if CUES.search(before) else 0 if NO_CUES.search(before) else -1
     return shape, listed, spelled, context
 

@@ -247,6 +247,35 @@ def test_personal_data_spans_and_mask(docs, nothing):
     assert personal_data.find(nothing, personal_data.learn(nothing)).count() == 0
 
 
+def test_votes_decide_about_loose_personal_data(spark):
+    # Invented contact data; half of it is well-formed, so that the labelers have something to agree on.
+    rng = np.random.default_rng(8)
+
+    def card(right):
+        digits = "4" + "".join(map(str, rng.integers(0, 10, 14)))
+        last = next(d for d in range(10) if personal_data.luhn(f"{digits}{d}"))
+        digits += str(last if right else (last + 5) % 10)
+        return [digits[i:i + 4] for i in range(0, 16, 4)]
+
+    good, bad = [], []
+    for i in range(150):
+        ip = [str(n) for n in rng.integers(1, 224, 4)]
+        phone = f"2{i % 8}5", "467", f"{1000 + i}"
+        good += ["card " + " ".join(card(True)), "card " + "/".join(card(True)), "host " + ".".join(ip),
+                 "host " + "[.]".join(ip), f"mail ann{i}@example.org", f"mail {'ann' * 40}{i} (at) example (dot) org",
+                 "call +1 " + "-".join(phone), "call (" + ") ".join([phone[0], "-".join(phone[1:])])]
+        bad += ["item " + "/".join(["9" + c[1:] for c in card(False)]), "version " + "[.]".join(["0", "999", "300", "1"]),
+                f"order 0{i % 9}1-067.{1000 + i}", f"page=look at page{i} dot nothing"]
+    texts = [f"{t} and more" for t in good + bad]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.mask(docs, personal_data.learn(docs)).collect()
+    hidden = [r.text for r in sorted(found, key=lambda r: r.doc_id)]
+    kinds = ["card", "card", "host", "host", "mail", "mail", "call", "call"]
+    names = {"card": "<card>", "host": "<ip>", "mail": "<email>", "call": "<phone>"}
+    assert hidden[:len(good)] == [f"{kinds[i % 8]} {names[kinds[i % 8]]} and more" for i in range(len(good))]
+    assert hidden[len(good):] == texts[len(good):]
+
+
 def test_archives_round_trip(spark):
     from kerbstone import session
 
