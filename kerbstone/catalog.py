@@ -14,9 +14,20 @@ from pyspark.sql import functions as F
 
 from kerbstone import schemas, session
 from kerbstone.functions import cleanse
-from kerbstone.operators import dependencies, paging, profiling, quality
+from kerbstone.operators import dependencies, paging, profiling, quality, spelling
 from kerbstone.operators import relational as rel
-from kerbstone.plans import corrections, fields, load, nightly, reports, runs, star, upsert
+from kerbstone.plans import (
+    bucketed,
+    corrections,
+    fields,
+    load,
+    nightly,
+    reports,
+    runs,
+    star,
+    upsert,
+    withdraw,
+)
 from kerbstone.sources import landing, tables
 from kerbstone.sources import tickets as ticket_source
 
@@ -259,6 +270,22 @@ def vehicle_make_variants(spark: SparkSession, folder: str) -> DataFrame:
     return rel.new_rows(counted, known, "make")
 
 
+def suggest_lookup_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest known spellings of every ticket make and body style that the vehicle lookup lacks."""
+    session.checkpoint_root(spark)
+    vehicles = tables.read_lookups(spark, folder).vehicle_makes
+
+    def of(field: str, texts: DataFrame, column: str, *more: str) -> DataFrame:
+        return texts.select(F.lit(field).alias("field"), F.col(column).alias("text"), *more)
+
+    missing = of("vehicle_make", vehicle_make_variants(spark, folder), "make", "tickets").unionByName(
+        of("vehicle_body_type", body_style_variants(spark, folder), "body_style", "tickets"))
+    known = of("vehicle_make", star.vehicle_makes(vehicles), "make").unionByName(
+        of("vehicle_body_type", vehicles, "body_type")).distinct()
+    return spelling.nearest(missing, known).select(
+        "field", F.col("text").alias("missing_text"), "suggestion", "distance", "tickets")
+
+
 # ---------------------------------------------------------------- checks and profiles
 
 def lookup_key_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,6 +329,14 @@ def approx_profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.approx_profile(tables.read_tickets(spark, folder))
 
 
+def profile_merge_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a profile of the first batch, then bring it up to date from the second alone."""
+    profiles = session.work_dir(spark, "profiles")
+    profiling.store_profile(tables.read_tickets(spark, folder), f"{profiles}/1")
+    profiling.store_profile(tables.read_tickets(spark, folder, "late_tickets"), f"{profiles}/2", f"{profiles}/1")
+    return profiling.read_profile(spark, f"{profiles}/2")
+
+
 def approx_distinct_plates_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets and approximate distinct plates per issue month."""
     parts = cleanse.partition_columns("issue_date")
@@ -518,6 +553,31 @@ def incremental_load_second_batch(spark: SparkSession, folder: str) -> DataFrame
     return sb.added
 
 
+def withdraw_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both batches, then take the second one back; report each month that it touched."""
+    run = _run(spark, "withdraw")
+    late = tables.read_tickets(spark, folder, "late_tickets")
+    runs.second_batch(run, tables.read_tickets(spark, folder), late, tables.read_lookups(spark, folder))
+    return withdraw.withdraw(run, late)
+
+
+TICKETS_PER_BUCKET = 2_000_000
+
+
+def bucketed_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load two batches into tables bucketed by ticket number; return the facts the second one added."""
+    root = _run(spark, "bucketed").root
+    tickets = staged_tickets(spark, folder)
+    buckets = max(spark.sparkContext.defaultParallelism, tickets.count() // TICKETS_PER_BUCKET)
+    store = bucketed.BucketedStore(spark, root, root.rsplit("/", 1)[1].replace("-", "_"), buckets)
+    store.create()
+    for batch in (tickets, staged_tickets(spark, folder, "late_tickets")):
+        store.stage(batch)
+        added = store.load(tables.read_lookups(spark, folder))
+    store.unregister()
+    return added
+
+
 def locate_load_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket numbers that staging and fact hold on different numbers of rows after two batches."""
     run = _run(spark, "locate")

@@ -2,15 +2,20 @@
 
 Exact profiles unpivot every column to (column, value) pairs and count them with
 a partial aggregate before the shuffle; approximate ones use HyperLogLog++
-(``approx_count_distinct``), which shuffles no values.
+(``approx_count_distinct``), which shuffles no values. A profile that is kept up to date
+stores its sketches, so that a new batch is merged without reading earlier ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Two to this power is the number of registers of a stored sketch: an error of about 0.4%.
+SKETCH_SIZE = 16
+
+
 def _value_counts(df: DataFrame) -> DataFrame:
     """(column_name, value, n) for every column and distinct value, NULL included."""
     stacked = df.select(F.explode(F.array(*[
@@ -79,6 +84,35 @@ def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return _ordered(out, df.columns)
 
 
+def store_profile(batch: DataFrame, path: str, earlier: str | None = None) -> None:
+    """Write to ``path`` a profile of ``batch`` and of all batches in the profile at ``earlier``.
+
+    A profile has a row per column, with counts and a sketch of its distinct values. The
+    earlier profile stays as it is, so a failed update can simply be repeated.
+    """
+    value = F.col("value")
+    # Sketches pass over empty text, so they are given hashes.
+    profile = batch.select(F.posexplode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in batch.columns
+    ])).alias("position", "cell")).select("position", "cell.*").groupBy("position", "column_name").agg(
+        F.count(value).alias("non_null"),
+        F.count_if(value.isNull()).alias("nulls"),
+        F.count_if(value == "NaN").alias("nan_text"),
+        F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_SIZE).alias("sketch"),
+    )
+    if earlier:
+        profile = profile.unionByName(batch.sparkSession.read.parquet(earlier)).groupBy("column_name").agg(
+            F.min("position").alias("position"), *[F.sum(c).alias(c) for c in ("non_null", "nulls", "nan_text")],
+            F.hll_union_agg("sketch").alias("sketch"))
+    profile.coalesce(1).write.parquet(path)
+
+
+def read_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Per column of a stored profile: filled, NULL and 'NaN' rows, and about how many distinct values."""
+    return spark.read.parquet(path).orderBy("position").select(
+        "column_name", "non_null", "nulls", "nan_text", F.hll_sketch_estimate("sketch").alias("approx_distinct"))
+
+
 def heavy_hitters(df: DataFrame, column: str, fraction: float) -> DataFrame:
     """Values of ``column`` on at least ``fraction`` of all rows, with their row counts.
 

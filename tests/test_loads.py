@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstone import catalog, schemas, session
-from kerbstone.plans import restate, runs
-from kerbstone.sources import tables
+from kerbstone.plans import bucketed, restate, runs, withdraw
+from kerbstone.sources import landing, tables
 from tests.plain_star import PlainStar, day_key, reason_of
 
 NO_VEHICLE = [c for c in schemas.FACT_COLUMNS if c != "vehicle_key"]
@@ -96,3 +96,62 @@ def test_restated_fact_equals_a_load_with_the_new_lookups(spark, folder, plain):
 
     assert values(changes) == values(after) - values(before)
     assert values(changes, "old_") == values(before) - values(after)
+
+
+def contents(run):
+    """The rows of landing, staging, fact and rejects."""
+    stored = [landing.read_landing(run.spark, run.landing),
+              run.spark.read.parquet(f"{run.staging}/stage_parking_violations"),
+              run.warehouse.read("fact_parkingviolation"), run.warehouse.read("fact_rejects")]
+    return [Counter(map(tuple, t.collect())) for t in stored]
+
+
+def test_withdrawn_batch_leaves_no_trace(spark, folder, plain):
+    run = runs.Run(spark, session.work_dir(spark, "withdrawn"))
+    tickets, late = (tables.read_tickets(spark, folder, t) for t in ("tickets", "late_tickets"))
+    lookups = tables.read_lookups(spark, folder)
+    runs.full_load(run, tickets, lookups)
+    alone = contents(run)
+
+    def load_late():
+        run.land(late)
+        run.load(run.stage_tickets(), lookups)
+        return contents(run), {t: runs.fingerprint(run.warehouse.read(t)) for t in schemas.DIM_SCHEMAS}
+
+    both, dimensions = load_late()
+    report = withdraw.withdraw(run, late).collect()
+    assert contents(run) == alone
+    assert dimensions == {t: runs.fingerprint(run.warehouse.read(t)) for t in schemas.DIM_SCHEMAS}
+
+    def months(rows):
+        found = Counter()
+        for row in rows:
+            day = day_key(row["issue_date"]) if "issue_date" in row else row["issue_date_key"]
+            found[(day and day // 10000, day and day // 100 % 100)] += 1
+        return found
+
+    landed, brought, facts = months(plain.tickets), months(plain.late), months(plain.fact)
+    assert {tuple(r[:2]) for r in report} == set(brought) and len(report) == len(brought)
+    for r in report:
+        month = tuple(r[:2])
+        assert (r.landed_before, r.landed_after) == (landed[month] + brought[month], landed[month])
+        assert r.facts_after == facts[month] <= r.facts_before
+    assert sum(r.facts_before - r.facts_after for r in report) == both[2].total() - alone[2].total() > 0
+    assert load_late()[0] == both
+
+
+def test_bucketed_load_moves_neither_table(spark, folder, plain):
+    store = bucketed.BucketedStore(spark, session.work_dir(spark, "bucketed"), "bucketed_test", 4)
+    store.create()
+    lookups = tables.read_lookups(spark, folder)
+    store.stage(catalog.staged_tickets(spark, folder))
+    assert without_vehicle(store.load(lookups).collect()) == without_vehicle(plain.fact)
+    store.stage(catalog.staged_tickets(spark, folder, "late_tickets"))
+    plan = store.not_loaded()._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    loaded = {r["summons_number"] for r in plain.fact}
+    want = [plain.row(t) for t in plain.late if t["summons_number"] not in loaded and not reason_of(t)]
+    assert without_vehicle(store.load(lookups).collect()) == without_vehicle(want)
+    assert without_vehicle(store.read("fact").collect()) == without_vehicle(plain.fact) + without_vehicle(want)
+    assert store.load(lookups).count() == 0
+    store.unregister()
