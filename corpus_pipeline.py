@@ -14,7 +14,10 @@ from kerbstone.llm.common import prepare, read_table, stored
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that the quality classifier, learned from the folder's labels, accepts."""
+    """Keep documents that the quality classifier, learned from the folder's labels, accepts.
+
+    A null text is judged like an empty one. Rows without an id teach nothing but are judged too.
+    """
     prepare(spark)
     source = read_table(spark, folder, "documents")
     return quality.keep_good(docs, quality.learn_from_folder(spark, source, folder))
@@ -39,14 +42,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by its kind, and count characters anew."""
+    """Replace personal data by its kind, and count characters anew where ``n_chars`` holds them.
+
+    Null texts stay null, as does their count; ids play no part.
+    """
     prepare(spark)
     masked = personal_data.mask(docs, personal_data.learn(docs))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and place them in sequences of at most 2048 tokens."""
+    """Tokenize the documents and place them in sequences of at most 2048 tokens.
+
+    A null text is packed like an empty one, as a single end mark.
+    """
     prepare(spark)
     return packing.pack_documents(docs)
 
