@@ -155,3 +155,12 @@ def test_bucketed_load_moves_neither_table(spark, folder, plain):
     assert without_vehicle(store.read("fact").collect()) == without_vehicle(plain.fact) + without_vehicle(want)
     assert store.load(lookups).count() == 0
     store.unregister()
+
+
+def test_batches_in_order_bring_the_numbers_of_both_together(spark, folder, plain):
+    both = [t["summons_number"] for t in [*plain.tickets, *plain.late] if not reason_of(t)]
+    loaded = {r["summons_number"] for r in plain.fact}
+    in_order = len(plain.fact) + sum(t["summons_number"] not in loaded and not reason_of(t) for t in plain.late)
+    assert in_order < len(both)
+    assert [tuple(r) for r in catalog.replay_batches_in_order(spark, folder).collect()] == [
+        (len(set(both)), len(set(both)), in_order, len(both), True)]
