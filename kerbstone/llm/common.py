@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone import session
+from kerbstone.session import discard, stored, stored_at
 
 # Rows per Arrow batch: a task holds one batch of whole texts at a time.
 TEXTS_PER_BATCH = 1000
 HASH_SEED = 42
-DELETES_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+__all__ = ["BoundedCache", "discard", "prepare", "read_table", "shingle_hashes", "stored", "stored_at", "texts_of"]
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -33,33 +35,6 @@ def texts_of(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     return df.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias(text))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    Cuts the lineage: later steps reread the files instead of repeating the work,
-    also after an executor is lost. What was shuffled for ``df`` is deleted once it is written.
-    """
-    return stored_at(df, session.work_dir(df.sparkSession, purpose))
-
-
-def stored_at(df: DataFrame, path: str) -> DataFrame:
-    """``stored`` in a folder of the caller's choice, who can ``discard`` it later."""
-    conf = df.sparkSession.conf
-    before = conf.get(DELETES_SHUFFLED, "false")
-    conf.set(DELETES_SHUFFLED, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(path)
-    finally:
-        conf.set(DELETES_SHUFFLED, before)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def discard(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that the caller made with ``stored_at`` and no longer needs."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def shingle_hashes(text: str, words_each: int) -> np.ndarray:
     """XXH64 of every run of ``words_each`` words, joined by spaces, in order and with repeats.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from kerbstone import schemas
+from pathlib import Path
+
+from kerbstone import schemas, session
 
 
 def tickets_df(spark, rows: list[dict]):
@@ -14,3 +16,9 @@ def tickets_df(spark, rows: list[dict]):
 
 def lookup_df(spark, name: str, rows: list[tuple]):
     return spark.createDataFrame(rows, schemas.LOOKUP_SCHEMAS[name])
+
+
+def kept_bytes(spark) -> int:
+    """Size of all that jobs have left in the shared work folder."""
+    root = Path(session.checkpoint_root(spark).removeprefix("file:"))
+    return sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
