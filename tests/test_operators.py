@@ -114,6 +114,16 @@ def test_key_ranges_do_not_depend_on_the_split(spark):
         assert got == expected
 
 
+def test_many_pages_share_files(spark):
+    # Made-up tickets of one month, in twenty pages.
+    rows = [{"summons_number": k, "issue_date": "2020-09-01T00:00:00.000"} for k in range(1, 41)]
+    path = scratch(spark, "pages")
+    assert landing.extract_land(tickets_df(spark, rows), path, page_size=2) == list(range(2, 41, 2))
+    landed = landing.read_landing(spark, path).select("summons_number", "_metadata.file_path").collect()
+    assert sorted(r[0] for r in landed) == list(range(1, 41))
+    assert len({r[1] for r in landed}) <= landing.MAX_WRITES
+
+
 def test_resume_after_stop_equals_one_run(spark):
     # Made-up tickets with repeated numbers, some straddling page sizes.
     keys = [1, 2, 2, 2, 3, 4, 4, 5, 6, 6, 6, 6, 7, 8, 9, 9]
