@@ -114,6 +114,13 @@ def test_key_ranges_do_not_depend_on_the_split(spark):
         assert got == expected
 
 
+def test_more_tickets_make_more_key_ranges(spark, monkeypatch):
+    monkeypatch.setattr(landing, "TICKETS_PER_RANGE", 2)
+    cores = spark.sparkContext.defaultParallelism
+    df = tickets_df(spark, [{"summons_number": k} for k in range(1, 8 * cores + 1)])
+    assert landing.key_ranges(df, 0).rdd.getNumPartitions() > cores
+
+
 def test_many_pages_share_files(spark):
     # Made-up tickets of one month, in twenty pages.
     rows = [{"summons_number": k, "issue_date": "2020-09-01T00:00:00.000"} for k in range(1, 41)]
