@@ -131,6 +131,18 @@ def test_many_pages_share_files(spark):
     assert len({r[1] for r in landed}) <= landing.MAX_WRITES
 
 
+def test_a_day_is_one_file_and_is_read_alone(spark):
+    # Made-up tickets of two days, in ten pages that each hold both days.
+    rows = [{"summons_number": k, "issue_date": f"2020-09-0{1 + k % 2}T00:00:00.000"} for k in range(1, 41)]
+    path = scratch(spark, "days")
+    landing.extract_land(tickets_df(spark, rows), path, page_size=4, by_day=True)
+    day = landing.read_day(spark, path, 2020, 9, 2)
+    assert sorted(r[0] for r in day.select("summons_number").collect()) == list(range(1, 41, 2))
+    assert {tuple(r) for r in day.select("year_number", "month_number", "day_number").collect()} == {(2020, 9, 2)}
+    assert len(day.inputFiles()) == 1
+    assert landing.read_day(spark, path, 2020, 9, 3).count() == 0
+
+
 def test_resume_after_stop_equals_one_run(spark):
     # Made-up tickets with repeated numbers, some straddling page sizes.
     keys = [1, 2, 2, 2, 3, 4, 4, 5, 6, 6, 6, 6, 7, 8, 9, 9]
