@@ -40,6 +40,17 @@ def test_new_rows_keeps_copies_and_null_keys(spark):
     assert by_range == Counter({(2, "b"): 2})
 
 
+def test_few_new_rows_are_picked_without_moving_the_others(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        src = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "n"), (3, "c")], "k long, v string")
+        got = rel.new_rows_by_range(src, spark.createDataFrame([(1,), (3,)], "k long"), "k", keys=src.select("k"))
+        assert Counter(map(tuple, got.collect())) == Counter({(2, "b"): 2, (None, "n"): 1})
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_seed_if_empty(spark):
     seed = spark.createDataFrame([(0,)], "k int")
     assert rel.seed_if_empty(spark.createDataFrame([], "k int"), seed).count() == 1
