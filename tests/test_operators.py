@@ -142,6 +142,22 @@ def test_many_pages_share_files(spark):
     assert len({r[1] for r in landed}) <= landing.MAX_WRITES
 
 
+def test_a_large_month_is_written_where_it_is_read(spark, monkeypatch):
+    monkeypatch.setattr(landing, "TICKETS_PER_FILE", 20)
+    # Made-up tickets, read by two tasks: a large month, two small ones and some without a date.
+    dates = ["2020-10-01T00:00:00.000", "2020-11-01T00:00:00.000", None]
+    rows = [{"summons_number": k, "issue_date": dates[k % 30 // 10] if k % 10 == 0 else "2020-09-01T00:00:00.000"}
+            for k in range(1, 401)]
+    path = scratch(spark, "large")
+    landing.extract_land(tickets_df(spark, rows).coalesce(2), path)
+    landed = landing.read_landing(spark, path).select("summons_number", "issue_date", "month_number",
+                                                      "_metadata.file_path").collect()
+    assert sorted((r[0], r[1]) for r in landed) == [(r["summons_number"], r["issue_date"]) for r in rows]
+    files = {m: len({r.file_path for r in landed if r.month_number == m}) for m in (9, 10, 11, None)}
+    # Dealt out by ticket number, the month would have up to 18 files.
+    assert files == {9: 2, 10: 1, 11: 1, None: 1}
+
+
 def test_a_day_is_one_file_and_is_read_alone(spark):
     # Made-up tickets of two days, in ten pages that each hold both days.
     rows = [{"summons_number": k, "issue_date": f"2020-09-0{1 + k % 2}T00:00:00.000"} for k in range(1, 41)]
