@@ -1,5 +1,6 @@
 """Loads of two batches, of single days and under changed lookups against plain Python."""
 
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstone import catalog, schemas, session
-from kerbstone.plans import bucketed, restate, runs, withdraw
+from kerbstone.plans import bucketed, restate, runs, star, withdraw
 from kerbstone.sources import landing, tables
 from tests.plain_star import PlainStar, day_key, reason_of
 
@@ -98,6 +99,24 @@ def test_restated_fact_equals_a_load_with_the_new_lookups(spark, folder, plain):
     assert values(changes, "old_") == values(before) - values(after)
 
 
+def test_restating_shuffles_no_whole_tickets(spark, folder, capsys):
+    new = tables.read_lookups(spark, folder)
+    old = replace(new, precincts=new.precincts.where("precinct_code <> '110'"))
+    staged = catalog.staged_tickets(spark, folder)
+    path = session.work_dir(spark, "loaded")
+    star.fact_rows(staged, old.precincts, old.violation_codes, star.dim_borough(old.precincts),
+                   star.vehicle_seed(spark)).write.parquet(path)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = restate.restated_rows(spark.read.schema(schemas.FACT_SCHEMA).parquet(path), staged, old, new)
+        capsys.readouterr()
+        rows.explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("violation_address" in s or "street_name" in s for s in shuffled)
+
+
 def contents(run):
     """The rows of landing, staging, fact and rejects."""
     stored = [landing.read_landing(run.spark, run.landing),
