@@ -276,3 +276,17 @@ def test_count_differences_equal_plain_counts(spark):
     a, b = Counter(left), Counter(right)
     got = quality.count_differences(*sides, "k", ("a", "b")).collect()
     assert sorted(map(tuple, got)) == sorted((k, a[k], b[k]) for k in a | b if a[k] != b[k])
+
+
+def test_staging_reads_each_large_landed_file_in_a_task_of_its_own(spark, monkeypatch):
+    rows = [{"summons_number": i, "issue_date": f"2020-{i % 12 + 1:02d}-05T00:00:00.000"} for i in range(240)]
+    root = session.work_dir(spark, "balanced")
+    landing.extract_land(tickets_df(spark, rows), f"{root}/landing")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Every file here counts as large.
+    monkeypatch.setattr(landing, "READ_CONF", {"spark.sql.files.maxPartitionBytes": "1m",
+                                               "spark.sql.files.openCostInBytes": "1m"})
+    staged = landing.stage_tickets(spark, f"{root}/landing", f"{root}/staging")
+    assert staged.count() == 239  # numbers start above 0
+    assert len(staged.inputFiles()) == len(landing.read_landing(spark, f"{root}/landing").inputFiles()) == 12
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
