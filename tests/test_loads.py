@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbstone import catalog, schemas, session
 from kerbstone.plans import bucketed, restate, runs, star, withdraw
 from kerbstone.sources import landing, tables
+from tests.helpers import tickets_df
 from tests.plain_star import PlainStar, day_key, reason_of
 
 NO_VEHICLE = [c for c in schemas.FACT_COLUMNS if c != "vehicle_key"]
@@ -159,6 +161,18 @@ def test_withdrawn_batch_leaves_no_trace(spark, folder, plain):
     assert load_late()[0] == both
 
 
+def test_taking_back_landed_tickets_leaves_no_copy_of_the_rest(spark):
+    rows = [{"summons_number": i, "issue_date": "2020-12-05T00:00:00.000"} for i in range(1, 21)]
+    run = runs.Run(spark, session.work_dir(spark, "taken"))
+    run.land(tickets_df(spark, rows))
+    work = Path(session.checkpoint_root(spark).removeprefix("file:")) / "kerbstone"
+    before = set(work.iterdir())
+    withdraw.remove_landed(run, landing.landed_rows(tickets_df(spark, rows[:5])))
+    assert set(work.iterdir()) == before
+    assert sorted(r[0] for r in landing.read_landing(spark, run.landing).select(
+        "summons_number").where("summons_number IS NOT NULL").collect()) == list(range(6, 21))
+
+
 def test_bucketed_load_moves_neither_table(spark, folder, plain):
     store = bucketed.BucketedStore(spark, session.work_dir(spark, "bucketed"), "bucketed_test", 4)
     store.create()
